@@ -24,3 +24,5 @@ STAGE_SQL = {
                  "impute_build_year")
 }
 STAGE_SQL["build_master"] = over_master("SELECT * FROM master")
+
+ORACLE_SQL: dict[str, str] = dict(STAGE_SQL)
