@@ -182,17 +182,26 @@ def build_stages(raw: RawTables, checkpoint: bool = False) -> MasterStages:
     """Run every stage lazily. With ``checkpoint``, the outputs of the located and prefill
     stages (each read by several statistics) are written to the checkpoint folder, which cuts
     the lineage and avoids recomputing the raw reductions for every statistic."""
+    return build_stages_from(current_occurrences(raw.occurrences),
+                             aircraft_first_values(raw.aircraft), injury_totals(raw.injury),
+                             raw.narratives, checkpoint)
+
+
+def build_stages_from(current: DataFrame, aircraft_first: DataFrame, injuries: DataFrame,
+                      narratives: DataFrame, checkpoint: bool = False) -> MasterStages:
+    """The stages after the line reductions, from already-reduced inputs (one current line per
+    event, first aircraft values and injury totals per event) and the narrative lines."""
     keep = materialize if checkpoint else (lambda d: d)
     s: dict[str, DataFrame] = {}
-    s["current_occurrences"] = current_occurrences(raw.occurrences)
+    s["current_occurrences"] = current
     s["dated_events"] = dated_events(s["current_occurrences"])
     s["timed_events"] = timed_events(s["dated_events"])
     s["located_events"] = keep(located_events(s["timed_events"]))
     s["filled_events"] = filled_events(s["located_events"])
-    s["aircraft_first_values"] = aircraft_first_values(raw.aircraft)
-    s["injury_totals"] = injury_totals(raw.injury)
+    s["aircraft_first_values"] = aircraft_first
+    s["injury_totals"] = injuries
     s["joined_events"] = joined_events(s["filled_events"], s["aircraft_first_values"],
-                                       s["injury_totals"], raw.narratives)
+                                       s["injury_totals"], narratives)
     s["master_prefill"] = keep(master_prefill(s["joined_events"]))
     s["impute_damage"] = impute_damage(s["master_prefill"])
     s["impute_engines_mode"] = impute_engines_mode(s["impute_damage"])
