@@ -1,0 +1,180 @@
+-- Reference statements of the master-table analyses in DuckDB SQL. Each block starts with a
+-- line "-- name: <query>" and is appended to the master build's CTEs (master_table.sql).
+
+-- name: events_per_year
+SELECT CAST(year(ev_date) AS INTEGER) AS year, count(*) AS rows FROM master GROUP BY 1
+
+-- name: position_density
+SELECT CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
+       count(*) AS rows
+FROM master WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2
+
+-- name: weather_density
+SELECT vis_sm, wind_vel_kts, count(*) AS rows
+FROM master WHERE vis_sm IS NOT NULL AND wind_vel_kts IS NOT NULL GROUP BY 1, 2
+
+-- name: top_makes
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, acft_make) AS INTEGER) AS rank, acft_make, rows
+FROM (SELECT coalesce(acft_make, '<NA>') AS acft_make, count(*) AS rows FROM master GROUP BY 1)
+ORDER BY rows DESC, acft_make LIMIT 10
+
+-- name: event_type_shares
+, type_counts AS (SELECT ev_type, count(*) AS rows FROM master WHERE ev_type IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY rows DESC, ev_type) AS rk FROM type_counts),
+shares AS (
+  SELECT ev_type AS label, rows FROM ranked WHERE rk <= 8
+  UNION ALL
+  SELECT 'Otros', sum(rows) FROM ranked WHERE rk > 8 HAVING sum(rows) > 0)
+SELECT label, rows, 100.0 * rows / (SELECT sum(rows) FROM type_counts) AS pct FROM shares
+
+-- name: top_country_rows
+, kept AS (SELECT * FROM master WHERE ev_country IS NOT NULL AND inj_total IS NOT NULL),
+top_countries AS (SELECT ev_country FROM kept GROUP BY 1 ORDER BY count(*) DESC, ev_country LIMIT 8)
+SELECT ev_id, narr_row_id, ev_country, inj_total FROM kept WHERE ev_country IN (SELECT ev_country FROM top_countries)
+
+-- name: bubble_sizes
+, x AS (SELECT *, coalesce(CAST(inj_total AS DOUBLE), 0.0) AS xv FROM master),
+b AS (SELECT min(xv) AS lo, max(xv) AS hi FROM x)
+SELECT ev_id, narr_row_id, latitude, longitude,
+       CASE WHEN hi = lo THEN 10.0 ELSE (xv - lo) / (hi - lo) * 100 + 10 END AS bubble
+FROM x, b
+
+-- name: monthly_series
+, per_month AS (
+  SELECT last_day(ev_date) AS month_end, count(ev_id) AS events, coalesce(sum(inj_total), 0) AS injured
+  FROM master WHERE ev_date IS NOT NULL GROUP BY 1),
+span AS (SELECT date_trunc('month', min(month_end)) AS first_m, date_trunc('month', max(month_end)) AS last_m FROM per_month),
+months AS (SELECT CAST(m AS DATE) AS m, first_m FROM span, generate_series(first_m, last_m, INTERVAL 1 MONTH) AS g(m))
+SELECT last_day(months.m) AS month_end,
+       CAST(date_diff('month', first_m, months.m) AS INTEGER) AS t,
+       coalesce(p.events, 0) AS events, coalesce(p.injured, 0) AS injured
+FROM months LEFT JOIN per_month p ON p.month_end = last_day(months.m)
+
+-- name: summary_by_event_type
+SELECT ev_type, count(inj_total) AS inj_count, coalesce(sum(inj_total), 0) AS inj_sum, avg(inj_total) AS inj_mean
+FROM master WHERE ev_type IS NOT NULL GROUP BY 1
+
+-- name: summary_by_country
+SELECT ev_country, count(inj_total) AS inj_count, coalesce(sum(inj_total), 0) AS inj_sum, avg(inj_total) AS inj_mean
+FROM master WHERE ev_country IS NOT NULL GROUP BY 1
+
+-- name: summary_by_make_model
+SELECT acft_make, acft_model, count(ev_id) AS id_count, coalesce(sum(inj_total), 0) AS inj_sum, avg(inj_total) AS inj_mean
+FROM master GROUP BY 1, 2
+
+-- name: valid_counts_by_type
+SELECT variable, ev_type, valid_count FROM (
+  SELECT ev_type, count(vis_sm) AS vis_sm, count(wind_vel_kts) AS wind_vel_kts, count(wx_temp) AS wx_temp,
+         count(latitude) AS latitude, count(longitude) AS longitude, count(num_eng) AS num_eng,
+         count(acft_year) AS acft_year, count(total_seats) AS total_seats, count(inj_total) AS inj_total,
+         count(inj_tot_t) AS inj_tot_t
+  FROM master WHERE ev_type IS NOT NULL GROUP BY 1)
+UNPIVOT (valid_count FOR variable IN (vis_sm, wind_vel_kts, wx_temp, latitude, longitude, num_eng, acft_year, total_seats, inj_total, inj_tot_t))
+
+-- name: aircraft_age
+SELECT ev_id, narr_row_id,
+       CASE WHEN year(ev_date) - acft_year >= 0 THEN CAST(year(ev_date) AS DOUBLE) - acft_year END AS aircraft_age
+FROM master
+
+-- name: clustering_completeness
+, aged AS (SELECT *, CASE WHEN year(ev_date) - acft_year >= 0 THEN year(ev_date) - acft_year END AS age FROM master)
+SELECT count(*) AS total_rows, count(latitude) AS valid_latitude, count(longitude) AS valid_longitude,
+       count(age) AS valid_age,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND age IS NOT NULL) AS complete_rows,
+       count(*) - count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND age IS NOT NULL) AS dropped_rows
+FROM aged
+
+-- name: histogram_bins
+, long AS (
+  SELECT column_name, value FROM (
+    SELECT latitude, longitude, vis_sm, wind_vel_kts, wx_temp, inj_tot_t, num_eng, acft_year, total_seats,
+           CAST(inj_total AS DOUBLE) AS inj_total FROM master)
+  UNPIVOT (value FOR column_name IN (latitude, longitude, vis_sm, wind_vel_kts, wx_temp, inj_tot_t, num_eng, acft_year, total_seats, inj_total))),
+bounds AS (
+  SELECT column_name,
+         CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+         CASE WHEN min(value) = max(value) THEN min(value) + 0.5 ELSE max(value) END AS hi
+  FROM long GROUP BY 1),
+binned AS (
+  SELECT l.column_name, CAST(least(29, floor((value - lo) / ((hi - lo) / 30))) AS INTEGER) AS bin
+  FROM long l JOIN bounds b USING (column_name)),
+counts AS (SELECT column_name, bin, count(*) AS rows FROM binned GROUP BY 1, 2)
+SELECT b.column_name, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * ((hi - lo) / 30) AS bin_lo,
+       lo + (g.bin + 1) * ((hi - lo) / 30) AS bin_hi, coalesce(c.rows, 0) AS rows
+FROM bounds b, range(30) AS g(bin)
+LEFT JOIN counts c ON c.column_name = b.column_name AND c.bin = g.bin
+
+-- name: box_stats_by_type
+, long AS (
+  SELECT ev_type, variable, value FROM (
+    SELECT ev_type, vis_sm, wind_vel_kts, wx_temp, latitude, longitude, num_eng, acft_year, total_seats,
+           CAST(inj_total AS DOUBLE) AS inj_total, inj_tot_t FROM master WHERE ev_type IS NOT NULL)
+  UNPIVOT (value FOR variable IN (vis_sm, wind_vel_kts, wx_temp, latitude, longitude, num_eng, acft_year, total_seats, inj_total, inj_tot_t))),
+q AS (
+  SELECT variable, ev_type, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3 FROM long GROUP BY 1, 2),
+w AS (
+  SELECT l.variable, l.ev_type,
+         min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+         max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
+  FROM long l JOIN q USING (variable, ev_type) GROUP BY 1, 2)
+SELECT q.variable, q.ev_type, n, q1, median, q3, whisker_lo, whisker_hi,
+       (SELECT count(*) FROM long l WHERE l.variable = q.variable AND l.ev_type = q.ev_type
+          AND (l.value < w.whisker_lo OR l.value > w.whisker_hi)) AS outliers
+FROM q JOIN w USING (variable, ev_type)
+
+-- name: describe_numeric
+, long AS (
+  SELECT column_name, value FROM (
+    SELECT latitude, longitude, vis_sm, wind_vel_kts, wx_temp, inj_tot_t, num_eng, acft_year, total_seats,
+           CAST(inj_total AS DOUBLE) AS inj_total FROM master)
+  UNPIVOT (value FOR column_name IN (latitude, longitude, vis_sm, wind_vel_kts, wx_temp, inj_tot_t, num_eng, acft_year, total_seats, inj_total)))
+SELECT column_name, count(*) AS count, min(value) AS min, quantile_cont(value, 0.25) AS q25,
+       quantile_cont(value, 0.5) AS median, avg(value) AS mean, quantile_cont(value, 0.75) AS q75,
+       max(value) AS max, stddev_pop(value) AS std, var_pop(value) AS var,
+       CASE WHEN count(*) < 3 THEN NULL WHEN var_pop(value) = 0 THEN 0.0 ELSE skewness(value) END AS skewness,
+       CASE WHEN count(*) < 4 THEN NULL WHEN var_pop(value) = 0 THEN 0.0 ELSE kurtosis(value) END AS kurtosis
+FROM long GROUP BY 1
+
+-- name: assign_nearest_centre
+, d AS (
+  SELECT ev_id, narr_row_id,
+    (latitude - 30) ** 2 + (longitude + 120) ** 2 AS d0, (latitude - 42) ** 2 + (longitude + 95) ** 2 AS d1,
+    (latitude - 35) ** 2 + (longitude + 80) ** 2 AS d2, (latitude - 10) ** 2 + (longitude - 20) ** 2 AS d3
+  FROM master)
+SELECT ev_id, narr_row_id,
+  CASE WHEN d0 <= d1 AND d0 <= d2 AND d0 <= d3 THEN 0 WHEN d1 <= d2 AND d1 <= d3 THEN 1
+       WHEN d2 <= d3 THEN 2 ELSE 3 END AS cluster
+FROM d
+
+-- name: factorize_categories
+, rows AS (
+  SELECT *, row_number() OVER (ORDER BY ev_id, narr_row_id NULLS FIRST) AS pos FROM master
+  WHERE light_cond IS NOT NULL AND damage IS NOT NULL AND acft_make IS NOT NULL
+    AND ev_country IS NOT NULL AND ev_type IS NOT NULL),
+firsts AS (
+  SELECT column_name, level, min(pos) AS first_pos FROM (
+    SELECT pos, light_cond, damage, acft_make, ev_country, ev_type FROM rows)
+  UNPIVOT (level FOR column_name IN (light_cond, damage, acft_make, ev_country, ev_type))
+  GROUP BY 1, 2)
+SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY first_pos) - 1 AS INTEGER) AS code
+FROM firsts
+
+-- name: stream_monthly_counts
+SELECT last_day(ev_date) AS month_end, count(DISTINCT ev_id) AS events FROM dated_events GROUP BY 1
+
+-- name: stage_row_counts
+SELECT * FROM (VALUES
+  ('current_occurrences', 1, (SELECT count(*) FROM occurrences), (SELECT count(*) FROM current_occurrences)),
+  ('dated_events', 2, (SELECT count(*) FROM current_occurrences), (SELECT count(*) FROM dated_events)),
+  ('timed_events', 3, (SELECT count(*) FROM dated_events), (SELECT count(*) FROM timed_events)),
+  ('located_events', 4, (SELECT count(*) FROM timed_events), (SELECT count(*) FROM located_events)),
+  ('filled_events', 5, (SELECT count(*) FROM located_events), (SELECT count(*) FROM filled_events)),
+  ('joined_events', 6, (SELECT count(*) FROM filled_events), (SELECT count(*) FROM joined_events)),
+  ('master_prefill', 7, (SELECT count(*) FROM joined_events), (SELECT count(*) FROM master_prefill)),
+  ('impute_damage', 8, (SELECT count(*) FROM master_prefill), (SELECT count(*) FROM impute_damage)),
+  ('impute_engines_mode', 9, (SELECT count(*) FROM impute_damage), (SELECT count(*) FROM impute_engines_mode)),
+  ('impute_seats_median', 10, (SELECT count(*) FROM impute_engines_mode), (SELECT count(*) FROM impute_seats_median)),
+  ('impute_build_year', 11, (SELECT count(*) FROM impute_seats_median), (SELECT count(*) FROM impute_build_year)),
+  ('caps', 12, (SELECT count(*) FROM impute_build_year), (SELECT count(*) FROM master))
+) AS t(stage, step, rows_in, rows_out)

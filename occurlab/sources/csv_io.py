@@ -1,8 +1,9 @@
 """CSV export and import that round-trips text exactly.
 
-Quotes are doubled (RFC 4180), every field is quoted, white space is never trimmed, and an empty
-string is written as ``""`` while null is written as nothing, so reading back with the declared
-schema restores null and empty text, embedded quotes, commas, tabs and line breaks.
+Quotes are doubled (RFC 4180), white space is never trimmed, and an empty string is written as
+``""`` while null is written as an empty unquoted field. The reader maps only the unquoted empty
+field to null (its null marker is a character that never occurs in text), so reading back with
+the declared schema restores null and empty text, embedded quotes, commas, tabs and CR/LF.
 """
 
 from __future__ import annotations
@@ -14,12 +15,9 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
@@ -32,8 +30,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": "",
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
