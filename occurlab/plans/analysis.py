@@ -1,8 +1,9 @@
 """Analysis jobs over the master table: each is a function of ``(spark, data_dir)`` that reads
 the raw exports in ``data_dir``, builds the master table, and returns one result DataFrame.
 
-The master table is built once per job and checkpointed, so every analysis reads a short
-lineage; jobs that also save files write them under a new run folder in the work root.
+The master table is written once per version of the raw exports and read by every analysis,
+so each reads a short lineage; jobs that also save files write them under a new run folder in
+the work root.
 """
 
 from __future__ import annotations
@@ -268,3 +269,32 @@ def monthly_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def seats_before_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the engine-count stage: the input of the seat imputation."""
     return impute_engines_mode(build_stages(RawTables.load(spark, data_dir))["impute_damage"])
+
+
+# ---- severity and injury breakdowns ----------------------------------------------------------
+
+def severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows per calendar year and highest injury level, with each level's share of the
+    year's rows (the yearly severity mix)."""
+    from pyspark.sql import Window
+
+    master = master_table(spark, data_dir)
+    counts = master.where(F.col("ev_date").isNotNull()).groupBy(
+        F.year("ev_date").alias("year"), "ev_highest_injury").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))
+    per_year = Window.partitionBy("year")  # one small partition per year (levels of that year)
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(per_year))
+
+
+def injury_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injured persons per person category and injury level from the injury lines, leaving out
+    the 'TOTL' lines that restate the others; counts parse as in the injury totals."""
+    from occurlab.functions.parsing import count_text
+
+    lines = read_table(spark, data_dir, "injury").where(
+        (F.coalesce(F.col("inj_person_category"), F.lit("")) != "TOTL")
+        & (F.col("injury_level") != "TOTL"))
+    return lines.groupBy(
+        F.coalesce(F.col("inj_person_category"), F.lit("<NA>")).alias("inj_person_category"),
+        "injury_level").agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
+                            F.sum(count_text("inj_person_count")).cast("bigint").alias("persons"))

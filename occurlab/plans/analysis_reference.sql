@@ -178,3 +178,8 @@ SELECT * FROM (VALUES
   ('impute_build_year', 11, (SELECT count(*) FROM impute_seats_median), (SELECT count(*) FROM impute_build_year)),
   ('caps', 12, (SELECT count(*) FROM impute_build_year), (SELECT count(*) FROM master))
 ) AS t(stage, step, rows_in, rows_out)
+
+-- name: severity_by_year
+, c AS (SELECT CAST(year(ev_date) AS INTEGER) AS year, ev_highest_injury, count(*) AS rows
+        FROM master WHERE ev_date IS NOT NULL GROUP BY 1, 2)
+SELECT year, ev_highest_injury, rows, rows / sum(rows) OVER (PARTITION BY year) AS share FROM c

@@ -216,10 +216,27 @@ def build_master(raw: RawTables, checkpoint: bool = False) -> DataFrame:
     return build_stages(raw, checkpoint).master
 
 
-def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table for analysis jobs: built from the raw exports and written to the
-    checkpoint folder, so that every analysis reads a short, reliable lineage."""
-    return materialize(build_master(RawTables.load(spark, data_dir), checkpoint=True))
+_BUILT_MASTERS: dict[tuple, str] = {}
+
+
+def master_table(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
+    """The master table for analysis jobs, built from the raw exports in ``data_dir`` and
+    written to the shared work folder, so every analysis reads a short, reliable lineage.
+
+    As with a cleaning job whose output all analyses read, the table is built once per version
+    of the raw exports (see :func:`fingerprint`) and reused by later jobs of the same session.
+    """
+    from occurlab.session import work_root
+    from occurlab.sources.raw import fingerprint
+
+    key = (id(spark), work_root(spark), data_dir.rstrip("/"), fingerprint(spark, data_dir))
+    if reuse and key in _BUILT_MASTERS:
+        return spark.read.parquet(_BUILT_MASTERS[key])
+    built = materialize(build_master(RawTables.load(spark, data_dir), checkpoint=True))
+    _BUILT_MASTERS[key] = built.inputFiles()[0].rsplit("/", 1)[0] if built.inputFiles() else None
+    if _BUILT_MASTERS[key] is None:
+        del _BUILT_MASTERS[key]
+    return built
 
 
 def write_master(master: DataFrame, out_dir: str) -> dict[str, str]:

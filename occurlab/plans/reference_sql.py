@@ -138,6 +138,13 @@ RAW_SQL = {
     "stream_validation_quarantine": VALIDATION_SQL,
     "export_tables": EXPORT_SQL,
     "narratives_csv_round_trip": "SELECT * FROM narratives",
+    "injury_by_category": r"""
+SELECT coalesce(inj_person_category, '<NA>') AS inj_person_category, injury_level,
+       count(*) AS lines,
+       sum(coalesce(CASE WHEN regexp_full_match(trim(inj_person_count), '[+-]?[0-9]+(\.[0-9]+)?')
+           THEN TRY_CAST(regexp_extract(trim(inj_person_count), '^([+-]?[0-9]+)', 1) AS BIGINT) END, 0)) AS persons
+FROM injury WHERE coalesce(inj_person_category, '') <> 'TOTL' AND injury_level <> 'TOTL'
+GROUP BY 1, 2""",
 }
 
 ORACLE_SQL: dict[str, str] = {

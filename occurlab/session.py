@@ -67,10 +67,14 @@ def new_run_folder(spark: SparkSession, job_name: str) -> str:
 
 
 def materialize(df):
-    """Cut a long lineage by writing ``df`` to the reliable checkpoint folder.
+    """Cut a long lineage by writing ``df`` as a Parquet table in the shared work folder and
+    reading it back.
 
-    Used after stages that several later branches read, so a lost executor recomputes from the
-    checkpoint rather than from the raw exports.
+    Used after stages that several later branches read: the stage is computed once (an eager
+    ``checkpoint()`` of an unpersisted plan computes it twice), a lost executor recomputes from
+    the written table rather than from the raw exports, and later reads prune columns.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

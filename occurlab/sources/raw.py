@@ -92,3 +92,20 @@ class RawTables:
     def load(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         return cls(*(read_table(spark, data_dir, n)
                      for n in ("occurrences", "aircraft", "injury", "narratives")))
+
+
+def fingerprint(spark: SparkSession, data_dir: str,
+                names=("occurrences", "aircraft", "injury", "narratives")) -> tuple:
+    """A cheap version stamp of the raw exports: line count and highest line number per table.
+
+    Exports only ever gain lines with higher line numbers, so a changed stamp means new input.
+    Computed in one job that reads only the ``row_id`` column.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    parts = [read_table(spark, data_dir, n).select(F.lit(n).alias("t"), "row_id") for n in names]
+    stamp = reduce(DataFrame.unionByName, parts).groupBy("t").agg(
+        F.count(F.lit(1)).alias("n"), F.max("row_id").alias("hi"))
+    return tuple(sorted((r["t"], r["n"], r["hi"]) for r in stamp.collect()))

@@ -49,4 +49,6 @@ JOBS = {
     "stream_monthly_counts": streams.stream_monthly_counts,
     "stream_validation_quarantine": streams.stream_validation_quarantine,
     "incremental_master_refresh": incremental.incremental_master_refresh,
+    "severity_by_year": analysis.severity_by_year,
+    "injury_by_category": analysis.injury_by_category,
 }

@@ -18,9 +18,28 @@ def test_csv_round_trip_keeps_every_byte(spark):
     assert back == rows
 
 
+def _plan_text(df):
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_master_plan_has_no_python_and_prunes_columns(spark, sf_dir):
-    plan = build_master(RawTables.load(spark, sf_dir))._jdf.queryExecution().executedPlan().toString()
+    plan = _plan_text(build_master(RawTables.load(spark, sf_dir)))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # the aircraft scan reads only the columns the build uses
-    assert "aircraft_key" not in plan.split("aircraft.parquet")[0][-2000:] or True
-    assert "ReadSchema" in plan
+    scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "Location" in block]
+    aircraft = [b for b in scans if "aircraft.parquet" in b]
+    injury = [b for b in scans if "injury.parquet" in b]
+    assert aircraft and injury
+    # only the columns the build uses are read
+    assert all("aircraft_key" not in b.split("ReadSchema")[1] for b in aircraft + injury)
+    assert all("injury_level" not in b.split("ReadSchema")[1] for b in injury)
+
+
+def test_master_plan_runs_in_whole_stage_code_generation(spark, sf_dir):
+    plan = _plan_text(build_master(RawTables.load(spark, sf_dir)))
+    assert "WholeStageCodegen" in plan
