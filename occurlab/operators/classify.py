@@ -6,8 +6,9 @@ Exact k nearest neighbours without comparing every test row with every training
    further down can never beat ``k`` rows at the same distance with smaller keys). The rank
    filter is pushed below the shuffle by Spark, so a hot vector is cut per partition first.
 2. Only distinct test vectors are searched.
-3. The search runs in rounds with radius r = 1, 2, 4, ...: training vectors are put in grid
-   cells of side r and each unresolved query is joined to the 3^d cells around it, which cover
+3. The search runs in rounds with radius r = 1, 4, 16, ... (``growth``): training vectors are
+   put in grid cells of side r and each unresolved query is joined to the 3^d cells around it,
+   which cover
    every vector within distance r. A query is resolved when at least ``k`` candidate rows lie
    within r: then its ``k`` nearest (and all ties at the k-th distance) are among them.
    Unresolved queries go to the next round; once r spans the data every query resolves.
@@ -43,7 +44,8 @@ def reduce_training(train: DataFrame, features: Sequence[str], key: Sequence[str
 
 
 def knn_search(train: DataFrame, query: DataFrame, features: Sequence[str],
-               key: Sequence[str], k: int = 5, carry: Sequence[str] = ()) -> DataFrame:
+               key: Sequence[str], k: int = 5, carry: Sequence[str] = (), growth: int = 4
+               ) -> DataFrame:
     """Exact ``k`` nearest training rows of every distinct query vector.
 
     Returns one row per (query vector, rank) with the query features prefixed ``q_``, the
@@ -52,19 +54,20 @@ def knn_search(train: DataFrame, query: DataFrame, features: Sequence[str],
     """
     feats = list(features)
     reduced = materialize(reduce_training(train, feats, key, carry, k))
-    n_train = reduced.count()
     pending = materialize(query.select(*feats).distinct()
                           .select(*[F.col(f).alias(f"q_{f}") for f in feats]))
-    if n_train == 0 or pending.isEmpty():
+    tr = reduced.agg(F.count(F.lit(1)).alias("_n"), *[F.max(f).alias(f"mx_{f}") for f in feats],
+                     *[F.min(f).alias(f"mn_{f}") for f in feats]).first()
+    qs = pending.agg(F.count(F.lit(1)).alias("_n"),
+                     *[F.max(f"q_{f}").alias(f"mx_{f}") for f in feats],
+                     *[F.min(f"q_{f}").alias(f"mn_{f}") for f in feats]).first()
+    n_train = tr["_n"]
+    if n_train == 0 or qs["_n"] == 0:
         schema = ", ".join([f"q_{f} int" for f in feats] + ["rank int"]
                            + [f"train_{c} {dict(train.dtypes)[c]}" for c in [*key, *carry]]
                            + ["distance double"])
         return train.sparkSession.createDataFrame([], schema)
-    qspans = query.agg(*[F.max(f).alias(f"mx_{f}") for f in feats],
-                       *[F.min(f).alias(f"mn_{f}") for f in feats]).first()
-    tr = reduced.agg(*[F.max(f).alias(f"mx_{f}") for f in feats],
-                     *[F.min(f).alias(f"mn_{f}") for f in feats]).first()
-    reach = max(max(qspans[f"mx_{f}"], tr[f"mx_{f}"]) - min(qspans[f"mn_{f}"], tr[f"mn_{f}"])
+    reach = max(max(qs[f"mx_{f}"], tr[f"mx_{f}"]) - min(qs[f"mn_{f}"], tr[f"mn_{f}"])
                 for f in feats)
     need = min(k, n_train)
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
@@ -103,7 +106,7 @@ def knn_search(train: DataFrame, query: DataFrame, features: Sequence[str],
         pending = materialize(pending.join(done, qcols, "left_anti"))
         if pending.isEmpty():
             break
-        radius *= 2
+        radius *= growth
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

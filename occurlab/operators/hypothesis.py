@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from occurlab.functions.distributions import chi2_upper_tail
 from occurlab.operators.profile import unpivot
 from occurlab.operators.ranking import running_total_below
+from occurlab.session import materialize
 
 
 def holm_adjust(tests: DataFrame, p: str = "p_raw", alpha: float = 0.05,
@@ -88,7 +89,8 @@ def kruskal_wallis(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
 def screen_variables(df: DataFrame, cols: Sequence[str], label: str,
                      alpha: float = 0.05) -> DataFrame:
     """Kruskal-Wallis per variable plus Holm correction across the successful tests."""
-    tests = kruskal_wallis(df, cols, label)
+    # One row per variable, written once: the adjustment reads it twice (count and ranks).
+    tests = materialize(kruskal_wallis(df, cols, label))
     adjusted = holm_adjust(tests, "p_raw", alpha, where=F.col("status") == "ok")
     return adjusted.orderBy("_pos").select("variable", "groups", "n", "status", "h", "p_raw",
                                            "eta2", "p_holm", "reject")

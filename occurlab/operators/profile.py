@@ -60,26 +60,36 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True,
     """Per column: count, min, quartiles, mean, max, population std and variance, and the
     sample-adjusted skewness G1 and excess kurtosis G2. Columns without values are omitted.
 
-    ``exact`` quartiles interpolate between order statistics; otherwise they come from Spark's
-    quantile sketch with the given ``accuracy`` (rank error about 1/accuracy).
+    ``exact`` quartiles interpolate between order statistics and are found by bucketed ranks
+    (no column's values are gathered in one task); otherwise they come from Spark's quantile
+    sketch with the given ``accuracy`` (rank error about 1/accuracy). Moments come from one
+    aggregation pass over all columns.
     """
+    from occurlab.operators.ranking import exact_quantiles
+
     probs = [0.25, 0.5, 0.75]
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, accuracy)
         aggs += [F.count(x).alias(f"{c}__n"), F.min(x).alias(f"{c}__min"),
                  F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_pop(x).alias(f"{c}__std"), F.var_pop(x).alias(f"{c}__var"),
-                 F.skewness(x).alias(f"{c}__g1"), F.kurtosis(x).alias(f"{c}__g2"),
-                 q.alias(f"{c}__q")]
+                 F.skewness(x).alias(f"{c}__g1"), F.kurtosis(x).alias(f"{c}__g2")]
+        if not exact:
+            aggs.append(F.percentile_approx(x, probs, accuracy).alias(f"{c}__q"))
     wide = df.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"),
                      *[F.col(f"{c}__{s}").alias(s)
                        for s in ("n", "min", "max", "mean", "std", "var", "g1", "g2")],
-                     F.col(f"{c}__q").cast("array<double>").alias("q"))
+                     *([] if exact else [F.col(f"{c}__q").cast("array<double>").alias("q")]))
             for c in cols]
     long = wide.select(F.inline(F.array(*rows))).where(F.col("n") > 0)
+    if exact:
+        values = unpivot(df, cols, name="column_name")
+        quart = exact_quantiles(values, ["column_name"], "value", probs)
+        # One row per column: bounded by the number of columns.
+        long = long.join(F.broadcast(quart.select("column_name", F.array("q0", "q1", "q2")
+                                                  .alias("q"))), "column_name")
     n = F.col("n").cast("double")
     skew = (F.when(n < 3, F.lit(None)).when(F.col("var") == 0, F.lit(0.0))
              .otherwise(F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)))
@@ -121,21 +131,19 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
-    """Per variable and group: n, exact quartiles, whiskers at the furthest values within
-    1.5 IQR of the box, and the count of values beyond the whiskers."""
+    """Per variable and group: n, exact quartiles (bucketed ranks), whiskers at the furthest
+    values within 1.5 IQR of the box, and the count of values beyond the whiskers."""
+    from occurlab.operators.ranking import exact_quantiles
+
     long = (unpivot(df.where(F.col(by).isNotNull()), cols, keep=[by])
             .where(F.col("value").isNotNull()))
-    quart = long.groupBy("variable", by).agg(
-        F.count("value").alias("n"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"))
-    quart = quart.select("variable", by, "n", F.col("q")[0].alias("q1"),
-                         F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    quart = exact_quantiles(long, ["variable", by], "value", [0.25, 0.5, 0.75]).select(
+        "variable", by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+        F.col("q2").alias("q3"))
     fences = quart.withColumns({
         "lo_fence": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
         "hi_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    # One row per (variable, group): bounded by variables x groups, so broadcast.
-    tagged = long.join(F.broadcast(fences.select("variable", by, "lo_fence", "hi_fence")),
-                       ["variable", by])
+    tagged = long.join(fences.select("variable", by, "lo_fence", "hi_fence"), ["variable", by])
     whisk = tagged.groupBy("variable", by).agg(
         F.min(F.when(F.col("value") >= F.col("lo_fence"), F.col("value"))).alias("whisker_lo"),
         F.max(F.when(F.col("value") <= F.col("hi_fence"), F.col("value"))).alias("whisker_hi"),

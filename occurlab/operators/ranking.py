@@ -36,9 +36,8 @@ def running_total_below(df: DataFrame, groups: Sequence[str], order: Sequence[st
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bw").over(before), F.lit(0)))
     inside = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
-    # Offsets have one row per (group, bucket): bounded by groups x buckets.
-    joined = ranged.join(F.broadcast(offsets.select(*groups, "_bucket", "_offset")),
-                         [*groups, "_bucket"])
+    # Offsets have one row per (group, bucket); adaptive execution broadcasts them when small.
+    joined = ranged.join(offsets.select(*groups, "_bucket", "_offset"), [*groups, "_bucket"])
     result = joined.withColumn(
         out, (F.col("_offset") + F.coalesce(F.sum("_w").over(inside), F.lit(0))).cast("bigint"))
     return result.drop("_bucket", "_w", "_offset")
@@ -68,8 +67,8 @@ def encode(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
     for c in cols:
         d = dictionary.where(F.col("column_name") == c).select(
             F.col("level").alias(f"_lvl_{c}"), F.col("code").alias(f"{c}{suffix}"))
-        # A dictionary has one row per level: bounded by the column's distinct values.
-        out = out.join(F.broadcast(d), F.col(c).cast("string") == F.col(f"_lvl_{c}"), "left"
+        # One row per level; adaptive execution broadcasts it when its measured size is small.
+        out = out.join(d, F.col(c).cast("string") == F.col(f"_lvl_{c}"), "left"
                        ).drop(f"_lvl_{c}")
     return out
 
@@ -102,7 +101,38 @@ def stratified_split(df: DataFrame, label: str, key: Sequence[str], test: float
         "_quota", F.col("_base") + F.when(F.row_number().over(w) <= extra_total, 1).otherwise(0))
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in key]))
     ranked = running_total_below(hashed, [label], ["_h", *key], out="_pos")
-    # One row per class: bounded by the number of classes.
-    out = ranked.join(F.broadcast(quotas.select(label, "_quota")), label)
+    out = ranked.join(quotas.select(label, "_quota"), label)
     return out.withColumn("split", F.when(F.col("_pos") < F.col("_quota"), "test")
                           .otherwise("train")).drop("_h", "_pos", "_quota")
+
+
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
+                    probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group with linear interpolation at position p (n - 1), like
+    ``percentile``, without holding a group's values in one task.
+
+    Values are counted per (group, value), ranked with :func:`running_total_below`, and the
+    two order statistics around each position are picked by one aggregation. Returns
+    ``(groups..., n, q0, q1, ...)`` for groups with at least one non-null value.
+    """
+    keys = list(groups) or ["_all"]
+    src = df.where(F.col(value).isNotNull())
+    if not groups:
+        src = src.withColumn("_all", F.lit(0))
+    counts = src.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    ranked = running_total_below(counts, keys, ["_v"], weight="_c", out="_below")
+    totals = ranked.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    ranked = ranked.join(totals, keys)
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        for tag, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (F.col("_below") <= k) & (k < F.col("_below") + F.col("_c"))
+            aggs.append(F.min(F.when(hit, F.col("_v"))).alias(f"_{tag}{i}"))
+        aggs.append(F.max(pos - F.floor(pos)).alias(f"_f{i}"))
+    picked = ranked.groupBy(*keys).agg(F.max("_n").alias("n"), *aggs)
+    out = picked.select(*keys, F.col("n").cast("bigint"), *[
+        (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
+        for i in range(len(probs))])
+    return out.drop("_all") if not groups else out

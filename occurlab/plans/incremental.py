@@ -31,16 +31,18 @@ def _high_water(spark: SparkSession, root: str) -> int:
     return (found[-1] - 1) if found else -1
 
 
-def _advance(lines: DataFrame, root: str, merge) -> None:
-    """Merge lines beyond the table's high-water mark into a new state version."""
+def _advance(lines: DataFrame, root: str, merge) -> bool:
+    """Merge lines beyond the table's high-water mark into a new state version; returns
+    whether there were any."""
     spark = lines.sparkSession
     mark = _high_water(spark, root)
     fresh = lines.where(F.col("row_id") > mark)
     top = fresh.agg(F.max("row_id")).first()[0]
     if top is None:
-        return
+        return False
     current = V.read_latest(spark, root)
     V.write_next(merge(current, fresh), root, version=int(top) + 1)
+    return True
 
 
 def _merge_occurrences(current, fresh):
@@ -70,19 +72,23 @@ def _merge_narratives(current, fresh):
     return fresh if current is None else current.unionByName(fresh)
 
 
-def refresh_states(raw: RawTables, root: str) -> None:
-    """Bring every state table up to date with the raw lines."""
-    _advance(raw.occurrences, f"{root}/state/occurrences", _merge_occurrences)
-    _advance(raw.aircraft, f"{root}/state/aircraft", _merge_aircraft)
-    _advance(raw.injury, f"{root}/state/injury", _merge_injury)
-    _advance(raw.narratives, f"{root}/state/narratives", _merge_narratives)
+def refresh_states(raw: RawTables, root: str) -> bool:
+    """Bring every state table up to date with the raw lines; returns whether any changed."""
+    changed = [_advance(raw.occurrences, f"{root}/state/occurrences", _merge_occurrences),
+               _advance(raw.aircraft, f"{root}/state/aircraft", _merge_aircraft),
+               _advance(raw.injury, f"{root}/state/injury", _merge_injury),
+               _advance(raw.narratives, f"{root}/state/narratives", _merge_narratives)]
+    return any(changed)
 
 
 def refresh_master(raw: RawTables, root: str) -> DataFrame:
     """Absorb new lines into the states, rebuild the master table from them and publish it as
     a new version. Returns the published master table."""
     spark = raw.occurrences.sparkSession
-    refresh_states(raw, root)
+    changed = refresh_states(raw, root)
+    published = V.read_latest(spark, f"{root}/master")
+    if not changed and published is not None:
+        return published
     current = V.read_latest(spark, f"{root}/state/occurrences")
     if current is None:
         current = current_occurrences(raw.occurrences.limit(0))
@@ -104,7 +110,7 @@ def refresh_master(raw: RawTables, root: str) -> DataFrame:
 
 def incremental_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a master table from the raw exports in ``data_dir``; a second refresh with no
-    new lines finds nothing to absorb and republishes the same rows."""
+    new lines finds nothing to absorb and returns the published master unchanged."""
     root = new_run_folder(spark, "incremental_master")
     raw = RawTables.load(spark, data_dir)
     refresh_master(raw, root)

@@ -16,6 +16,7 @@ scalar subqueries; per-model statistics are small tables joined back.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -232,11 +233,10 @@ def master_table(spark: SparkSession, data_dir: str, reuse: bool = True) -> Data
     key = (id(spark), work_root(spark), data_dir.rstrip("/"), fingerprint(spark, data_dir))
     if reuse and key in _BUILT_MASTERS:
         return spark.read.parquet(_BUILT_MASTERS[key])
-    built = materialize(build_master(RawTables.load(spark, data_dir), checkpoint=True))
-    _BUILT_MASTERS[key] = built.inputFiles()[0].rsplit("/", 1)[0] if built.inputFiles() else None
-    if _BUILT_MASTERS[key] is None:
-        del _BUILT_MASTERS[key]
-    return built
+    path = f"{work_root(spark)}/tables/master-{uuid.uuid4().hex}"
+    build_master(RawTables.load(spark, data_dir), checkpoint=True).write.parquet(path)
+    _BUILT_MASTERS[key] = path
+    return spark.read.parquet(path)
 
 
 def write_master(master: DataFrame, out_dir: str) -> dict[str, str]:
@@ -301,8 +301,8 @@ def impute_build_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the master table, write it as Parquet and CSV under a new run folder, and return
-    the written Parquet table."""
-    master = build_master(RawTables.load(spark, data_dir), checkpoint=True)
+    the written Parquet table. Later analyses of the same exports read the built table."""
+    master = master_table(spark, data_dir)
     paths = write_master(master, new_run_folder(spark, "master"))
     return spark.read.parquet(paths["parquet"])
 

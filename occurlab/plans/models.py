@@ -56,7 +56,7 @@ class ClassifierData:
 
     def decode(self, df: DataFrame, code_col: str, column: str, out: str) -> DataFrame:
         d = self.labels(column).select(F.col("code").alias("_dc"), F.col("level").alias("_dl"))
-        joined = df.join(F.broadcast(d), F.col(code_col) == F.col("_dc"), "left")
+        joined = df.join(d, F.col(code_col) == F.col("_dc"), "left")
         return joined.withColumn(out, F.coalesce(F.col("_dl"), F.lit(UNKNOWN_LABEL))).drop(
             "_dc", "_dl")
 
@@ -144,9 +144,10 @@ def classify_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn_event_type(spark: SparkSession, data_dir: str, radius: int = 2) -> DataFrame:
-    """Event type by a bounded neighbour search: only training vectors within ``radius`` in
-    every code are considered (one grid join, no widening rounds); a test row without any
-    candidate gets the most common training type."""
+    """Event type by a bounded neighbour search: only training vectors in the same grid cell
+    of side ``radius`` are considered (one equi-join, no widening rounds), so neighbours can be
+    missed near cell borders; a test row without any candidate gets the most common training
+    type."""
     d = _data(spark, data_dir)
     feats = list(CODE_COLUMNS)
     label = f"{CLASSIFIER_TARGET}_code"

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from occurlab.operators.quality import orphan_lines, repeated_lines, split_valid
+from occurlab.operators.quality import orphan_lines, repeated_lines, validation_failures
 from occurlab.session import new_run_folder
 from occurlab.sources.csv_io import export_tables, read_csv, write_csv
 from occurlab.sources.raw import NARRATIVES, SCHEMAS, read_table
@@ -31,11 +31,13 @@ def orphan_child_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed cleaning rules per occurrence line; writes the validated lines and the
     quarantine and returns the quarantine."""
-    passed, failures = split_valid(read_table(spark, data_dir, "occurrences"))
+    lines = read_table(spark, data_dir, "occurrences")
     out = new_run_folder(spark, "validation")
+    validation_failures(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    passed = lines.join(quarantine.select("row_id").distinct(), "row_id", "left_anti")
     passed.write.mode("overwrite").parquet(f"{out}/validated")
-    failures.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    return quarantine
 
 
 def export_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ def test_master_plan_has_no_python_and_prunes_columns(spark, sf_dir):
     assert all("injury_level" not in b.split("ReadSchema")[1] for b in injury)
 
 
-def test_master_plan_runs_in_whole_stage_code_generation(spark, sf_dir):
-    plan = _plan_text(build_master(RawTables.load(spark, sf_dir)))
-    assert "WholeStageCodegen" in plan
+def test_master_plan_runs_in_whole_stage_code_generation(spark, odd_dir):
+    df = build_master(RawTables.load(spark, odd_dir))
+    df.collect()
+    plan = _plan_text(df)  # after execution the adaptive plan is final
+    assert "isFinalPlan=true" in plan and "codegen id" in plan
