@@ -24,10 +24,6 @@ def global_median(df: DataFrame, col: str) -> Column:
     return df.select(F.percentile(F.col(col), 0.5)).scalar()
 
 
-def global_mean(df: DataFrame, col: str) -> Column:
-    return df.select(F.avg(F.col(col))).scalar()
-
-
 def impute_global(df: DataFrame, stats: dict[str, str]) -> DataFrame:
     """Null becomes the column's global ``'median'`` or ``'mean'``, taken over ``df`` before filling."""
     return impute_global_from(df, df, stats)

@@ -73,12 +73,6 @@ def encode(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
     return out
 
 
-def key_hash01(cols: Sequence[str], seed: int, salt: str = "") -> "F.Column":
-    """A pseudo-random number in [0, 1) that is a fixed function of the key and the seed."""
-    h = F.xxhash64(F.lit(f"{salt}:{seed}"), *[F.col(c) for c in cols])
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
-
-
 def stratified_split(df: DataFrame, label: str, key: Sequence[str], test: float = 0.25,
                      seed: int = 42) -> DataFrame:
     """Assign ``split`` = 'test' or 'train' keeping each class's share.

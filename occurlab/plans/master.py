@@ -220,6 +220,13 @@ def build_master(raw: RawTables, checkpoint: bool = False) -> DataFrame:
 _BUILT_MASTERS: dict[tuple, str] = {}
 
 
+def _master_key(spark: SparkSession, data_dir: str) -> tuple:
+    from occurlab.session import work_root
+    from occurlab.sources.raw import fingerprint
+
+    return (id(spark), work_root(spark), data_dir.rstrip("/"), fingerprint(spark, data_dir))
+
+
 def master_table(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
     """The master table for analysis jobs, built from the raw exports in ``data_dir`` and
     written to the shared work folder, so every analysis reads a short, reliable lineage.
@@ -228,9 +235,8 @@ def master_table(spark: SparkSession, data_dir: str, reuse: bool = True) -> Data
     of the raw exports (see :func:`fingerprint`) and reused by later jobs of the same session.
     """
     from occurlab.session import work_root
-    from occurlab.sources.raw import fingerprint
 
-    key = (id(spark), work_root(spark), data_dir.rstrip("/"), fingerprint(spark, data_dir))
+    key = _master_key(spark, data_dir)
     if reuse and key in _BUILT_MASTERS:
         return spark.read.parquet(_BUILT_MASTERS[key])
     path = f"{work_root(spark)}/tables/master-{uuid.uuid4().hex}"
@@ -301,9 +307,11 @@ def impute_build_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the master table, write it as Parquet and CSV under a new run folder, and return
-    the written Parquet table. Later analyses of the same exports read the built table."""
-    master = master_table(spark, data_dir)
+    the written Parquet table. Later analyses of the same exports read that table."""
+    key = _master_key(spark, data_dir)
+    master = build_master(RawTables.load(spark, data_dir), checkpoint=True)
     paths = write_master(master, new_run_folder(spark, "master"))
+    _BUILT_MASTERS[key] = paths["parquet"]
     return spark.read.parquet(paths["parquet"])
 
 

@@ -4,7 +4,6 @@ narratives, and term counts over the master table's narratives."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from occurlab.functions import text as X
 from occurlab.operators import textmine as TM
