@@ -121,8 +121,9 @@ def valid_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_aircraft_age(master: DataFrame) -> DataFrame:
     """Event year minus build year; null when either is missing or the result is negative."""
-    age = F.year("ev_date").cast("double") - F.col("acft_year")
-    return master.withColumn("aircraft_age", F.when(age >= 0, age))
+    from occurlab.operators.clean import derive_age
+
+    return derive_age(master, "ev_date", "acft_year", "aircraft_age")
 
 
 def aircraft_age(spark: SparkSession, data_dir: str) -> DataFrame:

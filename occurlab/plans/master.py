@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurlab.functions import parsing as P
+from occurlab.operators import clean as K
 from occurlab.operators import impute as I
 from occurlab.operators.reduce import first_non_null, latest_by, total_by_key
 from occurlab.session import materialize, new_run_folder
@@ -78,26 +79,19 @@ def injury_totals(injury: DataFrame) -> DataFrame:
 
 def dated_events(current: DataFrame) -> DataFrame:
     """Parse the event date; keep events dated on or after 1980-01-01."""
-    out = current.withColumn("ev_date", P.event_date("ev_date"))
-    return out.where(F.col("ev_date") >= F.lit(START_DATE).cast("date"))
+    return K.filter_since(K.parse_dates(current, "ev_date"), "ev_date", START_DATE)
 
 
 def timed_events(dated: DataFrame) -> DataFrame:
     """Normalise times to ``HH:MM``; invalid or missing times get the mean valid minute of day
     (rounded half to even)."""
-    minutes = P.hhmm_minutes("ev_time")
-    mean_minute = dated.select(F.bround(F.avg(minutes), 0).cast("int")).scalar()
-    return dated.withColumn("ev_time", F.coalesce(P.minutes_to_hhmm(minutes),
-                                                  P.minutes_to_hhmm(mean_minute)))
+    return K.impute_mean_time(dated, "ev_time")
 
 
 def located_events(timed: DataFrame) -> DataFrame:
     """Drop events without a place; parse coordinates; keep positions inside the globe."""
-    out = timed.where(~P.place_missing("ev_city") & ~P.place_missing("ev_country"))
-    out = out.withColumns({"latitude": P.latitude("latitude"),
-                           "longitude": P.longitude("longitude")})
-    return out.where(F.col("latitude").between(-90.0, 90.0)
-                     & F.col("longitude").between(-180.0, 180.0))
+    out = K.drop_missing_text(timed, ["ev_city", "ev_country"])
+    return K.filter_geo_bounds(K.parse_coordinates(out, "latitude", "longitude"))
 
 
 def filled_events(located: DataFrame) -> DataFrame:
@@ -130,8 +124,8 @@ def joined_events(filled: DataFrame, aircraft_first: DataFrame, injuries: DataFr
 
 def master_prefill(joined: DataFrame) -> DataFrame:
     """Drop rows without aircraft make or model; upper-case both (no trimming)."""
-    out = joined.where(F.col("acft_make").isNotNull() & F.col("acft_model").isNotNull())
-    return out.withColumns({"acft_make": F.upper("acft_make"), "acft_model": F.upper("acft_model")})
+    out = K.drop_nulls(joined, ["acft_make", "acft_model"])
+    return K.standardize_strings(out, upper=["acft_make", "acft_model"])
 
 
 def impute_damage(prefill: DataFrame) -> DataFrame:
@@ -157,11 +151,7 @@ def impute_build_year(df: DataFrame) -> DataFrame:
 
 def apply_caps(df: DataFrame, caps: dict[str, float] = CAPS) -> DataFrame:
     """Keep rows at or under every cap; nulls drop out."""
-    cond = None
-    for c, limit in caps.items():
-        term = F.col(c) <= F.lit(limit)
-        cond = term if cond is None else cond & term
-    return df.where(cond)
+    return K.filter_caps(df, caps)
 
 
 # ---- the whole build -------------------------------------------------------------------------

@@ -37,20 +37,39 @@ READ_OPTIONS = {
 }
 
 
+# Text read as missing when the schema is not declared (an upper-case NONE is a real value).
+MISSING_TOKENS = ("NA", "N/A", "NaN", "nan", "null", "NULL", "None", "")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as UTF-8 CSV with a header line and no index column."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV written by :func:`write_csv`; with a schema nothing is inferred."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             all_string: bool = False, date_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Read header CSV (as written by :func:`write_csv`).
+
+    With a ``schema`` nothing is inferred; with ``all_string`` every column is text; otherwise
+    types are inferred. ``date_cols`` are then parsed to DATE (invalid dates become null).
+    Besides the unquoted empty field, the tokens NA, N/A, NaN, null and None read as missing.
+    A missing path is an error.
+    """
+    from pyspark.sql import functions as F
+
+    from occurlab.functions.parsing import event_date
+
     reader = spark.read.options(**READ_OPTIONS)
-    if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
+    if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    elif not all_string:
+        reader = reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    if schema is None:
+        text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        df = df.withColumns({c: F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)) for c in text})
+    return df.withColumns({c: event_date(c) for c in date_cols}) if date_cols else df
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
