@@ -170,9 +170,9 @@ class MasterStages:
 
 
 def build_stages(raw: RawTables, checkpoint: bool = False) -> MasterStages:
-    """Run every stage lazily. With ``checkpoint``, the outputs of the located and prefill
-    stages (each read by several statistics) are written to the checkpoint folder, which cuts
-    the lineage and avoids recomputing the raw reductions for every statistic."""
+    """Run every stage lazily. With ``checkpoint``, the outputs of the dated, located and
+    prefill stages (each read by a statistic and by the next stage) are written to the work
+    folder, which cuts the lineage and keeps the raw-line reductions from running twice."""
     return build_stages_from(current_occurrences(raw.occurrences),
                              aircraft_first_values(raw.aircraft), injury_totals(raw.injury),
                              raw.narratives, checkpoint)
@@ -185,7 +185,7 @@ def build_stages_from(current: DataFrame, aircraft_first: DataFrame, injuries: D
     keep = materialize if checkpoint else (lambda d: d)
     s: dict[str, DataFrame] = {}
     s["current_occurrences"] = current
-    s["dated_events"] = dated_events(s["current_occurrences"])
+    s["dated_events"] = keep(dated_events(s["current_occurrences"]))
     s["timed_events"] = timed_events(s["dated_events"])
     s["located_events"] = keep(located_events(s["timed_events"]))
     s["filled_events"] = filled_events(s["located_events"])
