@@ -89,3 +89,12 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             manifest.append((name, None, f"error: {message}"))
     return spark.createDataFrame(manifest, "table_name string, rows bigint, status string")
+
+
+def export_catalog(spark: SparkSession, out_dir: str, database: str | None = None) -> DataFrame:
+    """Export every base table (not views) of a catalog database to CSV folders; returns the
+    manifest of :func:`export_tables`."""
+    names = [t.name for t in spark.catalog.listTables(database)
+             if not t.isTemporary and (t.tableType or "").upper() not in ("VIEW", "MATERIALIZED_VIEW")]
+    prefix = f"{database}." if database else ""
+    return export_tables(spark, {n: spark.table(prefix + n) for n in names}, out_dir)

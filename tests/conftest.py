@@ -22,6 +22,7 @@ def spark():
     checkpoint = tempfile.mkdtemp(prefix="occurlab-test-")
     session = build_session("occurlab-tests", master="local[4]", shuffle_partitions=8,
                             extra_conf={"spark.checkpoint.dir": checkpoint,
+                                        "spark.sql.warehouse.dir": f"{checkpoint}/warehouse",
                                         "spark.driver.memory": "4g"})
     yield session
     session.stop()

@@ -3,7 +3,7 @@
 import tempfile
 
 from occurlab.plans.master import RawTables, build_master
-from occurlab.sources.csv_io import read_csv, write_csv
+from occurlab.sources.csv_io import export_catalog, read_csv, write_csv
 
 
 def test_csv_round_trip_keeps_every_byte(spark):
@@ -45,3 +45,13 @@ def test_master_plan_runs_in_whole_stage_code_generation(spark, odd_dir):
     df.collect()
     plan = _plan_text(df)  # after execution the adaptive plan is final
     assert "isFinalPlan=true" in plan and "codegen id" in plan
+
+
+def test_export_catalog_exports_base_tables_only(spark):
+    spark.createDataFrame([(1, "a")], "id int, s string").write.mode("overwrite").saveAsTable(
+        "export_probe_table")
+    spark.createDataFrame([(2,)], "id int").createOrReplaceTempView("export_probe_view")
+    out = tempfile.mkdtemp(prefix="export-")
+    manifest = {r["table_name"]: (r["rows"], r["status"]) for r in export_catalog(spark, out).collect()}
+    assert manifest.get("export_probe_table") == (1, "ok")
+    assert "export_probe_view" not in manifest
