@@ -299,3 +299,27 @@ def injury_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("inj_person_category"), F.lit("<NA>")).alias("inj_person_category"),
         "injury_level").agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
                             F.sum(count_text("inj_person_count")).cast("bigint").alias("persons"))
+
+
+def damage_by_light_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows per light condition and aircraft damage, with each damage level's share of
+    its light condition's rows (the cross-tab behind the light/damage group scatter)."""
+    from pyspark.sql import Window
+
+    master = master_table(spark, data_dir).where(
+        F.col("light_cond").isNotNull() & F.col("damage").isNotNull())
+    counts = master.groupBy("light_cond", "damage").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))
+    per_light = Window.partitionBy("light_cond")  # one small partition per light condition
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(per_light))
+
+
+def fatal_share_by_make(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
+    """Per aircraft make with at least ``min_rows`` master rows: rows, rows whose highest
+    injury is fatal, and the fatal share."""
+    master = master_table(spark, data_dir)
+    out = master.groupBy("acft_make").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("ev_highest_injury") == "FATL").cast("bigint").alias("fatal_rows"))
+    return out.where(F.col("rows") >= min_rows).withColumn(
+        "fatal_share", F.col("fatal_rows") / F.col("rows"))

@@ -183,3 +183,13 @@ SELECT * FROM (VALUES
 , c AS (SELECT CAST(year(ev_date) AS INTEGER) AS year, ev_highest_injury, count(*) AS rows
         FROM master WHERE ev_date IS NOT NULL GROUP BY 1, 2)
 SELECT year, ev_highest_injury, rows, rows / sum(rows) OVER (PARTITION BY year) AS share FROM c
+
+-- name: damage_by_light_condition
+, c AS (SELECT light_cond, damage, count(*) AS rows FROM master
+        WHERE light_cond IS NOT NULL AND damage IS NOT NULL GROUP BY 1, 2)
+SELECT light_cond, damage, rows, rows / sum(rows) OVER (PARTITION BY light_cond) AS share FROM c
+
+-- name: fatal_share_by_make
+SELECT acft_make, count(*) AS rows, count(*) FILTER (WHERE ev_highest_injury = 'FATL') AS fatal_rows,
+       count(*) FILTER (WHERE ev_highest_injury = 'FATL') / count(*) AS fatal_share
+FROM master GROUP BY 1 HAVING count(*) >= 30

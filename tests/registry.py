@@ -51,4 +51,6 @@ JOBS = {
     "incremental_master_refresh": incremental.incremental_master_refresh,
     "severity_by_year": analysis.severity_by_year,
     "injury_by_category": analysis.injury_by_category,
+    "damage_by_light_condition": analysis.damage_by_light_condition,
+    "fatal_share_by_make": analysis.fatal_share_by_make,
 }
