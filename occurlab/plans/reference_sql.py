@@ -1,14 +1,14 @@
 """Reference statements in DuckDB SQL, used by the test-suite to check the Spark jobs.
 
 Each statement runs over views named after the raw tables (occurrences, aircraft, injury,
-narratives, stop_terms). The master build is one CTE chain (``master_table.sql``); an analysis
-statement (``analysis_reference.sql``) either continues that chain (when it starts with a
-comma) or is the final SELECT after it. Statements over the raw lines alone are built here.
+narratives, stop_terms). The master build is one CTE chain (``master_table.sql``); each
+analysis has its own ``<job name>.sql`` beside it, which either continues that chain (when it
+starts with a comma) or is the final SELECT after it. Statements over the raw lines alone are
+built here.
 """
 
 from __future__ import annotations
 
-import re
 from pathlib import Path
 
 from occurlab.sources.raw import SCHEMAS
@@ -22,10 +22,16 @@ def over_master(select: str) -> str:
     return MASTER_CTES + "\n" + select
 
 
-def _analysis_blocks() -> dict[str, str]:
-    text = (_HERE / "analysis_reference.sql").read_text()
-    blocks = re.split(r"^-- name: (\w+)\s*$", text, flags=re.M)
-    return {blocks[i]: blocks[i + 1].strip() for i in range(1, len(blocks), 2)}
+def _analysis_statements() -> dict[str, str]:
+    """``<job name>.sql`` files beside this module, without their leading comment line."""
+    out = {}
+    for path in sorted(_HERE.glob("*.sql")):
+        if path.name == "master_table.sql":
+            continue
+        body = "\n".join(line for line in path.read_text().splitlines()
+                         if not line.startswith("-- "))
+        out[path.stem] = body.strip()
+    return out
 
 
 STAGE_SQL = {
@@ -37,7 +43,7 @@ STAGE_SQL = {
 }
 STAGE_SQL["build_master"] = over_master("SELECT * FROM master")
 
-ANALYSIS_SQL = {name: over_master(sql) for name, sql in _analysis_blocks().items()}
+ANALYSIS_SQL = {name: over_master(sql) for name, sql in _analysis_statements().items()}
 
 _DECIMAL_EXP = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
