@@ -55,3 +55,27 @@ def test_export_catalog_exports_base_tables_only(spark):
     manifest = {r["table_name"]: (r["rows"], r["status"]) for r in export_catalog(spark, out).collect()}
     assert manifest.get("export_probe_table") == (1, "ok")
     assert "export_probe_view" not in manifest
+
+
+def test_line_reductions_combine_before_the_shuffle(spark, sf_dir):
+    from occurlab.plans.master import injury_totals
+    from occurlab.sources.raw import read_table
+
+    import re
+
+    plan = _plan_text(injury_totals(read_table(spark, sf_dir, "injury")))
+    # node details are numbered from the scan upwards: the partial sum (which pre-combines a hot
+    # event's lines inside each partition) must come before the exchange on ev_id
+    nodes = {int(m.group(1)): m.group(0) for m in re.finditer(r"\((\d+)\) [^\n]*(?:\n(?!\(\d+\)).*)*", plan)}
+    partial = min(n for n, text in nodes.items() if "HashAggregate" in text and "partial_sum" in text)
+    exchange = min(n for n, text in nodes.items() if text.startswith(f"({n}) Exchange"))
+    assert partial < exchange
+
+
+def test_per_group_top_words_limit_before_the_shuffle(spark):
+    from occurlab.operators.textmine import top_terms_by_group
+
+    docs = spark.createDataFrame([("ACC", ["engine", "power", "loss"]), ("INC", ["taxi"])],
+                                 "ev_type string, words array<string>")
+    plan = _plan_text(top_terms_by_group(docs, "ev_type", 20))
+    assert "WindowGroupLimit" in plan
