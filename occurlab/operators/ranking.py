@@ -22,14 +22,14 @@ def running_total_below(df: DataFrame, groups: Sequence[str], order: Sequence[st
                         out: str = "below") -> DataFrame:
     """Add ``out``: the sum of ``weight`` (or the row count) over rows of the same group that
     come strictly before this row in ``order``. ``order`` must be unique within a group."""
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w_col = F.col(weight) if weight else F.lit(1)
-    # The bucket id must be the same in both uses below, so the ranged table is checkpointed.
-    ranged = materialize(
-        df.repartitionByRange(n_buckets, *groups, *order)
-          .withColumn("_bucket", F.spark_partition_id())
-          .withColumn("_w", w_col.cast("bigint")))
+    # Without an explicit count, adaptive execution may merge small range partitions; merged
+    # partitions are adjacent ranges, so partition ids stay in (group, order) order.
+    by_range = (df.repartitionByRange(buckets, *groups, *order) if buckets
+                else df.repartitionByRange(*groups, *order))
+    # The bucket id must be the same in both uses below, so the ranged table is written once.
+    ranged = materialize(by_range.withColumn("_bucket", F.spark_partition_id())
+                         .withColumn("_w", w_col.cast("bigint")))
     totals = ranged.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_bw"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
