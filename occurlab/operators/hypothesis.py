@@ -69,8 +69,9 @@ def kruskal_wallis(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
                                                  "variable string, _pos int")
     out = variables.join(per_var, "variable", "left").join(ties, "variable", "left")
     n = F.col("n").cast("double")
-    h = ((12.0 / (n * (n + 1))) * F.col("_rsq") - 3 * (n + 1)) / (
-        1 - F.col("_ties") / (n * n * n - n))
+    # try_divide: a single value (n = 1) or all-equal values (no spread) give null, not an error
+    h = F.try_divide((12.0 / (n * (n + 1))) * F.col("_rsq") - 3 * (n + 1),
+                     1 - F.try_divide(F.col("_ties"), n * n * n - n))
     groups = F.coalesce(F.col("groups"), F.lit(0))
     too_few = (groups < labels_present) | (F.coalesce(F.col("_min_present"), F.lit(0)) < 2)
     error = (groups < 2) | (F.coalesce(F.col("_distinct"), F.lit(0)) < 2)

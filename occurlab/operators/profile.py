@@ -46,7 +46,8 @@ def detect_numeric_columns(df: DataFrame, threshold: float = 0.9) -> DataFrame:
     counted = df.agg(F.count(F.lit(1)).alias("_n"), *aggs)
     rows = []
     for name, kind in kinds:
-        share = (F.col(name) / F.col("_n")) if kind != "other" else F.lit(None).cast("double")
+        share = (F.try_divide(F.col(name), F.col("_n")) if kind != "other"
+                 else F.lit(None).cast("double"))
         is_num = (F.lit(True) if kind == "numeric"
                   else (share > F.lit(threshold)) if kind == "text" else F.lit(False))
         rows.append(F.struct(F.lit(name).alias("column_name"),

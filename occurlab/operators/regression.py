@@ -73,9 +73,9 @@ def ols_metrics(predicted: DataFrame, y: str, p: int, fill_zero: bool = True) ->
     stats = predicted.agg(F.count(F.lit(1)).alias("n"),
                           F.sum((target - pred) * (target - pred)).alias("ss_res"),
                           (F.var_pop(target) * F.count(F.lit(1))).alias("ss_tot"))
-    r2 = 1 - F.col("ss_res") / F.col("ss_tot")
+    r2 = 1 - F.try_divide(F.col("ss_res"), F.col("ss_tot"))  # null for a constant target
     n = F.col("n").cast("double")
-    adj = 1 - (1 - F.col("r2")) * (n - 1) / (n - p - 1)
+    adj = 1 - F.try_divide((1 - F.col("r2")) * (n - 1), n - p - 1)
     return stats.select(r2.alias("r2"), "n").select("r2", adj.alias("adj_r2"),
                                                     F.col("n").cast("bigint"))
 
@@ -107,8 +107,9 @@ def trend_fit(series: DataFrame, x: str = "t", y: str = "events", alpha: float =
     (1 - alpha) intervals; rows 'const' then the slope's term named after ``x``."""
     fit = _with_fit(_trend_moments(series, x, y))
     n = F.col("n").cast("double")
-    se_m = F.col("s") / F.sqrt(F.col("sxx"))
-    se_b = F.col("s") * F.sqrt(1.0 / n + F.col("mean_x") * F.col("mean_x") / F.col("sxx"))
+    se_m = F.try_divide(F.col("s"), F.sqrt(F.col("sxx")))
+    se_b = F.col("s") * F.sqrt(1.0 / n + F.try_divide(F.col("mean_x") * F.col("mean_x"),
+                                                      F.col("sxx")))
     fit = fit.withColumn("tcrit", F.when(F.col("n") >= 3,
                                          t_critical(1 - alpha / 2, F.col("n") - 2)))
     rows = F.array(
@@ -117,7 +118,7 @@ def trend_fit(series: DataFrame, x: str = "t", y: str = "events", alpha: float =
         F.struct(F.lit(x).alias("term"), F.lit(1).alias("_pos"),
                  F.col("slope").alias("coef"), se_m.alias("std_err")))
     long = fit.select("n", "tcrit", F.inline(rows))
-    tv = F.col("coef") / F.col("std_err")
+    tv = F.try_divide(F.col("coef"), F.col("std_err"))  # null for a perfect fit
     long = long.withColumn("t_value", tv).withColumn(
         "p_value", F.when(F.col("n") >= 3, t_two_sided(F.col("t_value"), F.col("n") - 2)))
     return long.orderBy("_pos").select(
@@ -146,7 +147,8 @@ def forecast(series: DataFrame, x: str = "t", y: str = "events", horizon: int =
     steps = fit.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_k"))
     t = (F.col("n") + F.col("_k")).cast("int")
     pred = F.col("slope") * t + F.col("intercept")
-    h = 1.0 / F.col("n") + (t - F.col("mean_x")) * (t - F.col("mean_x")) / F.col("sxx")
+    h = 1.0 / F.col("n") + F.try_divide((t - F.col("mean_x")) * (t - F.col("mean_x")),
+                                        F.col("sxx"))
     half_mean = F.col("tcrit") * F.col("s") * F.sqrt(h)
     half_obs = F.col("tcrit") * F.col("s") * F.sqrt(1 + h)
     return steps.select(
