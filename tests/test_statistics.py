@@ -134,3 +134,27 @@ def test_monthly_gap_filled_and_trend(spark):
         ("2024-01-31", 0, 1, 1), ("2024-02-29", 1, 0, 0), ("2024-03-31", 2, 2, 2)]
     fit = {r["term"]: r for r in trend_fit(monthly_series(df, "ev_date", "ev_id", "inj_total")).collect()}
     assert fit["t"]["coef"] == pytest.approx(0.5) and fit["const"]["coef"] == pytest.approx(0.5)
+
+
+def test_degenerate_inputs_give_nulls_not_errors(spark):
+    import datetime as dt
+
+    from occurlab.operators.profile import detect_numeric_columns
+    from occurlab.operators.regression import forecast
+
+    const = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "x double, y double")
+    fit = ols_fit(const, ["x"], "y")
+    m = ols_metrics(ols_predict(const, fit, ["x"], "y"), "y", 1).first()
+    assert m["r2"] is None and m["n"] == 3
+    for months in (1, 2, 3):
+        rows = [(f"e{i}", dt.date(2024, 1 + i, 1), 1) for i in range(months)]
+        series = monthly_series(spark.createDataFrame(rows, "ev_id string, ev_date date, inj_total bigint"),
+                                "ev_date", "ev_id", "inj_total")
+        got = {r["term"]: r for r in trend_fit(series).collect()}
+        assert got["const"]["std_err"] is None or months == 3
+        assert len(forecast(series, horizon=2).collect()) == 2
+    empty = spark.createDataFrame([], "a string, b double")
+    assert {r["column_name"]: r["numeric_share"] for r in detect_numeric_columns(empty).collect()} == {
+        "a": None, "b": None}
+    one = spark.createDataFrame([("a", 1.0)], "g string, x double")
+    assert kruskal_wallis(one, ["x"], "g").first()["h"] is None
