@@ -248,21 +248,26 @@ def write_master(master: DataFrame, out_dir: str) -> dict[str, str]:
 def stage_row_counts(stages: MasterStages, raw: RawTables) -> DataFrame:
     """Rows entering and leaving each stage of the build, in order.
 
-    All counts come from one job: each stage's count is a scalar subquery over that stage.
+    All counts come from one aggregation over the union of the stages (tagged with their step),
+    so the stages run in one job and share the parts of their plans they have in common.
     """
+    from functools import reduce
+
+    tagged = [raw.occurrences.select(F.lit(0).alias("step"))]
+    tagged += [stages[name].select(F.lit(i + 1).alias("step"))
+               for i, name in enumerate(STAGE_ORDER)]
+    counts = reduce(DataFrame.unionByName, tagged).groupBy("step").agg(
+        F.count(F.lit(1)).alias("rows"))
     spark = raw.occurrences.sparkSession
-    counts = [raw.occurrences.select(F.count(F.lit(1))).scalar()]
-    for name in STAGE_ORDER:
-        counts.append(stages[name].select(F.count(F.lit(1))).scalar())
-    rows = [(name, i + 1) for i, name in enumerate(STAGE_ORDER)]
-    base = spark.createDataFrame(rows, "stage string, step int")
-    rows_in = F.lit(None).cast("bigint")
-    rows_out = F.lit(None).cast("bigint")
-    for i, name in enumerate(STAGE_ORDER):
-        rows_in = F.when(F.col("step") == i + 1, counts[i]).otherwise(rows_in)
-        rows_out = F.when(F.col("step") == i + 1, counts[i + 1]).otherwise(rows_out)
-    return base.select("stage", "step", rows_in.cast("bigint").alias("rows_in"),
-                       rows_out.cast("bigint").alias("rows_out"))
+    steps = spark.createDataFrame([(name, i + 1) for i, name in enumerate(STAGE_ORDER)],
+                                  "stage string, step int")
+    rows_in = counts.select((F.col("step") + 1).alias("step"), F.col("rows").alias("rows_in"))
+    rows_out = counts.select("step", F.col("rows").alias("rows_out"))
+    out = steps.join(rows_in, "step", "left").join(rows_out, "step", "left")
+    return out.select("stage", "step",
+                      F.coalesce(F.col("rows_in"), F.lit(0)).cast("bigint").alias("rows_in"),
+                      F.coalesce(F.col("rows_out"), F.lit(0)).cast("bigint").alias("rows_out")
+                      ).orderBy("step")
 
 
 # ---- jobs of (spark, data_dir) ---------------------------------------------------------------
