@@ -103,3 +103,46 @@ def test_gaussian_noise_moments(spark):
     df = spark.range(20000).select(F.col("id").cast("string").alias("k"))
     stats = df.select(C.gaussian_noise(["k"], 0, "x").alias("z")).agg(F.avg("z"), F.stddev("z")).first()
     assert abs(stats[0]) < 0.05 and abs(stats[1] - 1) < 0.05
+
+
+def test_knn_event_type_matches_brute_force_on_master(spark, sf_dir):
+    import numpy as np
+
+    from occurlab.plans import models
+    from occurlab.plans.master import master_table
+
+    data = models.ClassifierData(master_table(spark, sf_dir))
+    cols = list(models.CODE_COLUMNS)
+    label = "ev_type_code"
+    train = data.train.select(*models.KEY, *cols, label).toPandas()
+    test = data.test.select(*models.KEY, *cols, label).toPandas()
+    train["narr_sort"] = train["narr_row_id"].fillna(-1)  # nulls first, as in the contract order
+    train = train.sort_values(["ev_id", "narr_sort"], kind="mergesort").reset_index(drop=True)
+    tx = train[cols].to_numpy(float)
+    want = {}
+    for row in test.itertuples(index=False):
+        q = np.array([getattr(row, c) for c in cols], float)
+        d2 = ((tx - q) ** 2).sum(axis=1)
+        nearest = np.lexsort((np.arange(len(d2)), d2))[:5]  # distance, then key order
+        votes = train.loc[nearest, label].value_counts()
+        best = votes[votes == votes.max()].index.min()
+        want[(row.ev_id, None if np.isnan(row.narr_row_id) else int(row.narr_row_id))] = best
+    pred = data.predictions().select(*models.KEY, "predicted_code").collect()
+    got = {(r["ev_id"], r["narr_row_id"]): r["predicted_code"] for r in pred}
+    assert got == want
+
+
+def test_category_jitter_is_fixed_by_key(spark, sf_dir):
+    from occurlab.plans import models
+
+    a = {(r["ev_id"], r["narr_row_id"]): (r["x"], r["y"], r["x_code"])
+         for r in models.category_jitter(spark, sf_dir).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = {(r["ev_id"], r["narr_row_id"]): (r["x"], r["y"], r["x_code"])
+             for r in models.category_jitter(spark, sf_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b
+    noise = [x - code for x, _, code in a.values()]
+    assert abs(sum(noise) / len(noise)) < 0.02 and max(abs(v) for v in noise) < 1.0
