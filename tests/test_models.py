@@ -146,3 +146,19 @@ def test_category_jitter_is_fixed_by_key(spark, sf_dir):
     assert a == b
     noise = [x - code for x, _, code in a.values()]
     assert abs(sum(noise) / len(noise)) < 0.02 and max(abs(v) for v in noise) < 1.0
+
+
+def test_kmeans_on_master_positions_keeps_its_laws(spark, sf_dir):
+    from occurlab.plans.master import master_table
+
+    master = master_table(spark, sf_dir)
+    labelled, summary = kmeans(master, ["latitude", "longitude"], ["ev_id", "narr_row_id"], k=4)
+    rows = {r["cluster"]: r for r in summary.collect()}
+    pdf = labelled.toPandas()
+    complete = master.na.drop(subset=["latitude", "longitude"]).count()
+    assert sum(r["size"] for r in rows.values()) == complete == len(pdf)
+    centres = [(rows[i]["latitude"], rows[i]["longitude"]) for i in range(4)]
+    d = [((pdf["latitude"] - a) ** 2 + (pdf["longitude"] - b) ** 2) for a, b in centres]
+    import numpy as np
+    dist = np.column_stack(d)
+    assert (dist[np.arange(len(pdf)), pdf["cluster"].to_numpy()] <= dist.min(axis=1) + 1e-9).all()

@@ -158,3 +158,30 @@ def test_degenerate_inputs_give_nulls_not_errors(spark):
         "a": None, "b": None}
     one = spark.createDataFrame([("a", 1.0)], "g string, x double")
     assert kruskal_wallis(one, ["x"], "g").first()["h"] is None
+
+
+def test_trend_and_forecast_match_numpy_on_master(spark, sf_dir):
+    import datetime as dt
+
+    from occurlab.operators.regression import forecast
+
+    series = monthly_series(master_table(spark, sf_dir), "ev_date", "ev_id", "inj_total")
+    pdf = series.orderBy("t").toPandas()
+    x, y = pdf["t"].to_numpy(float), pdf["events"].to_numpy(float)
+    m, b = np.polyfit(x, y, 1)
+    n = len(x)
+    resid = y - (m * x + b)
+    s = math.sqrt((resid ** 2).sum() / (n - 2))
+    sxx = ((x - x.mean()) ** 2).sum()
+    fit = {r["term"]: r for r in trend_fit(series).collect()}
+    assert fit["t"]["coef"] == pytest.approx(m, rel=1e-9)
+    assert fit["const"]["coef"] == pytest.approx(b, rel=1e-9)
+    assert fit["t"]["std_err"] == pytest.approx(s / math.sqrt(sxx), rel=1e-9)
+    assert fit["t"]["p_value"] == pytest.approx(t_two_sided_p(m / (s / math.sqrt(sxx)), n - 2), rel=1e-9)
+    fc = forecast(series, horizon=20).orderBy("t").collect()
+    last = pdf["month_end"].iloc[-1]
+    assert [r["t"] for r in fc] == list(range(n, n + 20))
+    first = fc[0]["month_end"]
+    assert first > last and (first + dt.timedelta(days=1)).day == 1 and (first - last).days <= 31
+    assert all(r["pred_events"] == pytest.approx(m * r["t"] + b, rel=1e-9) for r in fc)
+    assert all(r["obs_lo"] < r["mean_lo"] < r["pred_events"] < r["mean_hi"] < r["obs_hi"] for r in fc)
