@@ -185,3 +185,45 @@ def test_trend_and_forecast_match_numpy_on_master(spark, sf_dir):
     assert first > last and (first + dt.timedelta(days=1)).day == 1 and (first - last).days <= 31
     assert all(r["pred_events"] == pytest.approx(m * r["t"] + b, rel=1e-9) for r in fc)
     assert all(r["obs_lo"] < r["mean_lo"] < r["pred_events"] < r["mean_hi"] < r["obs_hi"] for r in fc)
+
+
+def _rank_ok(sorted_vals, value, target_rank, slack):
+    """Some occurrence of ``value`` has a 1-based rank within ``slack`` of ``target_rank``."""
+    import bisect
+
+    lo = bisect.bisect_left(sorted_vals, value) + 1
+    hi = bisect.bisect_right(sorted_vals, value)
+    return lo <= hi and lo - slack <= target_rank <= hi + slack
+
+
+def test_approximate_quartiles_within_rank_tolerance(spark, sf_dir):
+    from occurlab.plans import analysis
+
+    pdf = master_table(spark, sf_dir).select(*analysis.NUMERIC_COLUMNS).toPandas()
+    for r in analysis.approx_describe_numeric(spark, sf_dir).collect():
+        vals = sorted(pdf[r["column_name"]].dropna().astype(float))
+        n = len(vals)
+        for p, q in ((0.25, r["q25"]), (0.5, r["median"]), (0.75, r["q75"])):
+            assert _rank_ok(vals, q, p * n, 0.01 * n), (r["column_name"], p, q)
+
+
+def test_approximate_model_seat_medians_within_tolerance(spark, sf_dir):
+    from occurlab.plans import analysis
+
+    rows = analysis.seats_before_fill(spark, sf_dir).select("acft_model", "total_seats").toPandas()
+    groups = {m: sorted(g["total_seats"].dropna().astype(float)) for m, g in rows.groupby("acft_model")}
+    for r in analysis.approx_model_seat_medians(spark, sf_dir).collect():
+        vals = groups[r["acft_model"]]
+        assert r["n"] == len(vals)
+        assert _rank_ok(vals, r["median_seats"], len(vals) / 2, 0.01 * len(vals) + 1)
+
+
+def test_split_quotas_on_master(spark, sf_dir):
+    from occurlab.plans import models
+
+    split = models.stratified_split_rows(spark, sf_dir).toPandas()
+    n = len(split)
+    per = split.groupby("ev_type")["split"].agg(lambda s: (len(s), int((s == "test").sum())))
+    assert sum(t for _, t in per) == math.ceil(0.25 * n)
+    for total, test in per:
+        assert math.floor(0.25 * total) <= test <= math.floor(0.25 * total) + 1
