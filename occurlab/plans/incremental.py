@@ -12,7 +12,8 @@ state and, by its name, the last line it includes, and it appears only when its
 So progress and state are recorded together: a stop at any point leaves either the old or the
 new version, and the next run continues from the newest committed one. Medians, means and
 modes are global, so the master table is then rebuilt from the states (which are sized by
-events, not lines) and published as a new master version.
+events, not lines) and published as master version ``v=<sum of the state versions>``; a run
+finding that version already published has nothing to do.
 """
 
 from __future__ import annotations
@@ -85,10 +86,14 @@ def refresh_master(raw: RawTables, root: str) -> DataFrame:
     """Absorb new lines into the states, rebuild the master table from them and publish it as
     a new version. Returns the published master table."""
     spark = raw.occurrences.sparkSession
-    changed = refresh_states(raw, root)
-    published = V.read_latest(spark, f"{root}/master")
-    if not changed and published is not None:
-        return published
+    refresh_states(raw, root)
+    # The master's version number is the sum of the state versions it was built from; every
+    # state version only grows, so a stop between writing states and publishing is detected.
+    built_from = sum((V.versions(spark, f"{root}/state/{t}") or [0])[-1]
+                     for t in ("occurrences", "aircraft", "injury", "narratives"))
+    published = V.versions(spark, f"{root}/master")
+    if published and published[-1] == built_from:
+        return spark.read.parquet(f"{root}/master/v={built_from}")
     current = V.read_latest(spark, f"{root}/state/occurrences")
     if current is None:
         current = current_occurrences(raw.occurrences.limit(0))
@@ -105,7 +110,7 @@ def refresh_master(raw: RawTables, root: str) -> DataFrame:
         narratives = raw.narratives.limit(0)
     master = build_stages_from(current, aircraft_first, injuries, narratives,
                                checkpoint=True).master
-    return V.write_next(master.select(*MASTER_COLUMNS), f"{root}/master")
+    return V.write_next(master.select(*MASTER_COLUMNS), f"{root}/master", version=built_from)
 
 
 def incremental_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

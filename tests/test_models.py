@@ -162,3 +162,15 @@ def test_kmeans_on_master_positions_keeps_its_laws(spark, sf_dir):
     import numpy as np
     dist = np.column_stack(d)
     assert (dist[np.arange(len(pdf)), pdf["cluster"].to_numpy()] <= dist.min(axis=1) + 1e-9).all()
+
+
+def test_approximate_knn_mostly_agrees_with_exact(spark, sf_dir):
+    from occurlab.plans import models
+
+    exact = {(r["ev_id"], r["narr_row_id"]): r["predicted"]
+             for r in models.knn_event_type(spark, sf_dir).collect()}
+    approx = {(r["ev_id"], r["narr_row_id"]): r["predicted"]
+              for r in models.approx_knn_event_type(spark, sf_dir).collect()}
+    assert approx.keys() == exact.keys()
+    agree = sum(approx[k] == exact[k] for k in exact) / len(exact)
+    assert agree >= 0.9

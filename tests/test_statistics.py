@@ -227,3 +227,15 @@ def test_split_quotas_on_master(spark, sf_dir):
     assert sum(t for _, t in per) == math.ceil(0.25 * n)
     for total, test in per:
         assert math.floor(0.25 * total) <= test <= math.floor(0.25 * total) + 1
+
+
+def test_kruskal_by_light_matches_brute_force(spark, sf_dir):
+    master = master_table(spark, sf_dir)
+    result = {r["variable"]: r for r in screen_variables(master, SCREENING_VARIABLES, "light_cond").collect()}
+    pdf = master.select("light_cond", *SCREENING_VARIABLES).toPandas()
+    pdf = pdf[pdf["light_cond"].notna()]
+    for var in SCREENING_VARIABLES:
+        groups = [g[var].dropna().to_numpy(float) for _, g in pdf.groupby("light_cond")]
+        if result[var]["status"] == "ok":
+            assert result[var]["h"] == pytest.approx(_brute_kruskal(groups), rel=1e-9)
+            assert result[var]["groups"] == len(groups)

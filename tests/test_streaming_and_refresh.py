@@ -76,3 +76,16 @@ def test_incremental_refresh_matches_full_build(spark, sf_dir, duck):
                          upto(raw.narratives))
         master = refresh_master(part, root)
     assert_same_rows(master, duck, STAGE_SQL["build_master"])
+
+
+def test_refresh_resumes_after_a_stop_before_publishing(spark, sf_dir, duck):
+    from occurlab.plans.incremental import refresh_states
+
+    raw = RawTables.load(spark, sf_dir)
+    root = tempfile.mkdtemp(prefix="refresh-")
+    first = RawTables(*(df.where(F.col("row_id") < 2000) for df in
+                        (raw.occurrences, raw.aircraft, raw.injury, raw.narratives)))
+    refresh_master(first, root)
+    refresh_states(raw, root)          # a run that absorbed new lines, then stopped
+    master = refresh_master(raw, root)  # the next run publishes from the recorded states
+    assert_same_rows(master, duck, STAGE_SQL["build_master"])
