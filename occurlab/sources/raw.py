@@ -96,16 +96,14 @@ class RawTables:
 
 def fingerprint(spark: SparkSession, data_dir: str,
                 names=("occurrences", "aircraft", "injury", "narratives")) -> tuple:
-    """A cheap version stamp of the raw exports: line count and highest line number per table.
+    """A cheap version stamp of the raw exports: per table, its file listing and line count.
 
-    Exports only ever gain lines with higher line numbers, so a changed stamp means new input.
-    Computed in one job that reads only the ``row_id`` column.
+    Export files are immutable and new lines arrive as new files, so a changed stamp means new
+    input. The count reads no column data (Parquet answers it from row-group metadata), so the
+    stamp costs a listing and a footer scan, not a pass over the lines.
     """
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
-    parts = [read_table(spark, data_dir, n).select(F.lit(n).alias("t"), "row_id") for n in names]
-    stamp = reduce(DataFrame.unionByName, parts).groupBy("t").agg(
-        F.count(F.lit(1)).alias("n"), F.max("row_id").alias("hi"))
-    return tuple(sorted((r["t"], r["n"], r["hi"]) for r in stamp.collect()))
+    stamp = []
+    for n in names:
+        df = read_table(spark, data_dir, n)
+        stamp.append((n, tuple(sorted(df.inputFiles())), df.count()))
+    return tuple(stamp)
