@@ -30,6 +30,8 @@ from occurlab.session import materialize
 ORDER = 5
 MAX_CONTEXTS = 65_000
 HELD_WORDS = 100_000
+TEXTS_AT_ONCE = 500
+HELD_COUNTS = 300_000  # a task passes its counts on when it holds more
 EDGE = 255
 END_WORD = b""  # no word is empty, so this one can stand for the end of a text
 
@@ -52,9 +54,17 @@ def _gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     mask = np.uint64(0xFFFF)
     runs = np.append(runs[(runs & mask) != mask], np.full(
         texts.count(b""), (1 << 8 * (ORDER + 1)) - 1, np.uint64))
-    runs.sort()
-    heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])) if len(runs) else np.array([], int)
-    return runs[heads], np.diff(np.append(heads, len(runs)))
+    return _summed(runs, np.ones(len(runs), np.int64))
+
+
+def _summed(runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run once, with the sum of its counts."""
+    if not len(runs):
+        return runs, n
+    order = np.argsort(runs)
+    runs = runs[order]
+    heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+    return runs[heads], np.add.reduceat(n[order], heads)
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
@@ -62,17 +72,25 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: Counter = Counter()
+        found = np.array([], np.uint64), np.array([], np.int64)
         for batch in batches:
-            folded_texts = [folded(t) for t in batch["text"]]
-            for text in folded_texts:
-                words.update(text.split())
-            words[END_WORD] += len(folded_texts)
-            runs, n = _gram_counts(folded_texts)
-            yield pd.DataFrame({"kind": 1, "word": None, "run": runs.view(np.int64), "n": n})
-            if len(words) > 500_000:
-                yield table(words)
-                words.clear()
+            for begin in range(0, len(batch), TEXTS_AT_ONCE):
+                some = [folded(t) for t in batch["text"].iloc[begin:begin + TEXTS_AT_ONCE]]
+                for text in some:
+                    words.update(text.split())
+                words[END_WORD] += len(some)
+                found = _summed(*map(np.concatenate, zip(found, _gram_counts(some))))
+                if len(words) > HELD_COUNTS:
+                    yield table(words)
+                    words.clear()
+                if len(found[0]) > 4 * HELD_COUNTS:
+                    yield runs_table(*found)
+                    found = found[0][:0], found[1][:0]
         yield table(words)
+        yield runs_table(*found)
+
+    def runs_table(runs: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"kind": 1, "word": None, "run": runs.view(np.int64), "n": n})
 
     def table(words: Counter) -> pd.DataFrame:
         return pd.DataFrame({"kind": 0, "word": list(words.keys()), "run": 0,
