@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurlab.llm.common import fold, map_rows, read_table
@@ -116,19 +116,19 @@ class ByteModel:
         symbol = np.full(256, len(known), np.uint8 if len(known) < 256 else np.uint16)
         symbol[known] = np.arange(len(known))
         width = np.append(np.ones(len(known)), 256 - len(known))  # bytes behind each symbol
-        names = [(0, 0), *sorted({k for k in zip(contexts["length"], contexts["context"]) if k[0]})]
-        number = {name: i for i, name in enumerate(names)}
-        nodes = len(names)
+        # One number per context, its length in the top bits, so that shorter ones come first.
+        lengths, bytes_before = contexts["length"].to_numpy(np.int64), contexts["context"].to_numpy(np.int64)
+        keys = np.unique(np.append(lengths << 48 | bytes_before, 0))
+        length, context = keys >> 48, keys & (1 << 48) - 1
+        farthest = np.where(length > 0, context >> 8 * np.maximum(length - 1, 0), 0)
+        shorter = np.maximum(length - 1, 0) << 48 | context - (farthest << 8 * np.maximum(length - 1, 0))
+        nodes = len(keys)
+        parent = np.searchsorted(keys, shorter)
         child = np.repeat(np.arange(nodes, dtype=np.uint16)[:, None], len(width), axis=1)
-        parent = np.zeros(nodes, np.int64)
-        for (length, context), node in number.items():
-            if length:
-                farthest = context >> 8 * (length - 1)
-                parent[node] = number[length - 1, context - (farthest << 8 * (length - 1))]
-                child[parent[node], symbol[farthest]] = node
+        child[parent[1:], symbol[farthest[1:]]] = np.arange(1, nodes)
         seen = np.zeros((nodes, len(width)), np.float32)
-        index = [number[k] for k in zip(contexts["length"], contexts["context"])]
-        seen[index, symbol[contexts["next"].to_numpy(np.int64)]] = contexts["n"]
+        seen[np.searchsorted(keys, lengths << 48 | bytes_before),
+             symbol[contexts["next"].to_numpy(np.int64)]] = contexts["n"]
         cost = np.empty(seen.shape, np.float32)
         for begin in range(0, nodes, 4096):
             here = at = np.arange(begin, min(begin + 4096, nodes))
@@ -165,9 +165,26 @@ class ByteModel:
         return total
 
 
+def count_level(column: str) -> Column:
+    """Counts on a scale of sixteen steps per doubling."""
+    return F.floor(16 * F.log2(column))
+
+
+def level_of_most(counts: DataFrame, column: str, most: int) -> int:
+    """The lowest level from which on at most ``most`` rows have a count, from a histogram."""
+    sizes = counts.groupBy(count_level(column).alias("level")).count().collect()
+    total, lowest = 0, 1 << 20
+    for level, size in sorted(map(tuple, sizes), reverse=True):
+        total += size
+        if total > most:
+            break
+        lowest = level
+    return lowest
+
+
 def fit_model(counts: DataFrame, max_contexts: int = MAX_CONTEXTS) -> ByteModel:
-    """The model of the most frequent contexts. A context's shorter forms are at least as frequent,
-    and shorter ones win ties, so the trie has no gaps."""
+    """The model of the most frequent contexts. A context's shorter forms are at least as frequent, so
+    the trie has no gaps."""
     runs = counts.filter("kind = 1").select("run", "n")
     lengths = [runs.groupBy(
         F.lit(length).alias("length"),
@@ -178,10 +195,9 @@ def fit_model(counts: DataFrame, max_contexts: int = MAX_CONTEXTS) -> ByteModel:
     for part in lengths[1:]:
         every = every.unionByName(part)
     every = materialize(every)
-    frequent = (every.groupBy("length", "context").agg(F.sum("n").alias("total"))
-                .orderBy(F.desc("total"), "length", "context").limit(max_contexts)
-                .select("length", "context"))
-    return ByteModel.fit(every.join(F.broadcast(frequent), ["length", "context"]).toPandas())
+    totals = every.groupBy("length", "context").agg(F.sum("n").alias("total"))
+    frequent = totals.filter(count_level("total") >= level_of_most(totals, "total", max_contexts))
+    return ByteModel.fit(every.join(F.broadcast(frequent.drop("total")), ["length", "context"]).toPandas())
 
 
 def score_texts(docs: DataFrame, training: DataFrame, held_words: int = HELD_WORDS) -> DataFrame:
@@ -191,8 +207,9 @@ def score_texts(docs: DataFrame, training: DataFrame, held_words: int = HELD_WOR
     counts = corpus_counts(training)
     words = counts.filter("kind = 0").select("word", "n")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.orderBy(F.desc("n"), "word").limit(held_words).toPandas()
-    least = int(frequent["n"].min()) if len(frequent) == held_words else 0
+    level = level_of_most(words, "n", held_words)
+    frequent = words.filter(count_level("n") >= level).toPandas()
+    all_held = len(frequent) == kinds
     model = fit_model(counts)
     context = spark.sparkContext
     shared = context.broadcast((model.symbol, model.child, model.cost,
@@ -208,7 +225,7 @@ def score_texts(docs: DataFrame, training: DataFrame, held_words: int = HELD_WOR
             text = folded(text)
             tokens = [*text.split(), END_WORD]
             found = np.array([held.get(t, 0) for t in tokens])
-            rare = [t for t, n in zip(tokens, found.tolist()) if not n] if least != 0 else []
+            rare = [t for t, n in zip(tokens, found.tolist()) if not n] if not all_held else []
             out.append((doc_id, len(tokens), int(np.count_nonzero(found)),
                         float(np.log10(found + 1.0).sum()) + len(tokens) * unseen,
                         own.score(text), rare))
@@ -218,10 +235,9 @@ def score_texts(docs: DataFrame, training: DataFrame, held_words: int = HELD_WOR
     scored = materialize(map_rows(
         docs.select("doc_id", "text"), score, f"doc_id {id_type}, n_tokens long, n_known long, "
         "base_score double, score double, rare array<binary>"))
-    # What the join adds for words that tasks don't hold. Each of them has at most ``least``
-    # training tokens, so none is a hot key.
+    # What the join adds for words that tasks don't hold; being rare, none is a hot key.
     rare = (scored.select("doc_id", F.explode("rare").alias("word"))
-            .join(words.filter(F.col("n") <= least), "word")
+            .join(words.filter(count_level("n") < level), "word")
             .groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")))
     return scored.drop("rare").join(rare, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
