@@ -198,7 +198,7 @@ def identify(docs: DataFrame, labelled: DataFrame, sample_docs: int = SAMPLE_DOC
 
     fitted = (sample_words(labelled.filter("lang is not null"), sample_docs)
               .groupBy("lang").applyInPandas(fit, "lang string, chance array<double>")
-              .toPandas().sort_values("lang"))
+              .toArrow().to_pandas().sort_values("lang"))
     names = fitted["lang"].tolist()
     shared = docs.sparkSession.sparkContext.broadcast(
         (pieces, np.stack([np.asarray(c) for c in fitted["chance"]], axis=1) if names else None))

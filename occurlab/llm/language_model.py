@@ -197,7 +197,7 @@ def fit_model(counts: DataFrame, max_contexts: int = MAX_CONTEXTS) -> ByteModel:
     every = materialize(every)
     totals = every.groupBy("length", "context").agg(F.sum("n").alias("total"))
     frequent = totals.filter(count_level("total") >= level_of_most(totals, "total", max_contexts))
-    return ByteModel.fit(every.join(F.broadcast(frequent.drop("total")), ["length", "context"]).toPandas())
+    return ByteModel.fit(every.join(F.broadcast(frequent.drop("total")), ["length", "context"]).toArrow().to_pandas())
 
 
 def score_texts(docs: DataFrame, training: DataFrame, held_words: int = HELD_WORDS) -> DataFrame:
@@ -208,7 +208,7 @@ def score_texts(docs: DataFrame, training: DataFrame, held_words: int = HELD_WOR
     words = counts.filter("kind = 0").select("word", "n")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = level_of_most(words, "n", held_words)
-    frequent = words.filter(count_level("n") >= level).toPandas()
+    frequent = words.filter(count_level("n") >= level).toArrow().to_pandas()
     all_held = len(frequent) == kinds
     model = fit_model(counts)
     context = spark.sparkContext

@@ -100,7 +100,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     schema = "block int, vectors binary"
     summed = (docs.select("text").mapInPandas(add, schema).groupBy("block")
-              .applyInPandas(together, schema).toPandas().sort_values("block"))
+              .applyInPandas(together, schema).toArrow().to_pandas().sort_values("block"))
     table = np.zeros((ROWS, WIDTH), np.float32)
     if len(summed):
         table = np.frombuffer(b"".join(map(bytes, summed["vectors"])), np.float32).reshape(ROWS, WIDTH)
@@ -175,7 +175,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample_docs: int = SAMPL
             pooled(number.rows(t), table.value) for t in rows["text"]]})
 
     known = map_rows(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), features,
-                     "quality int, features array<float>").toPandas()
+                     "quality int, features array<float>").toArrow().to_pandas()
     inputs = np.array([*known["features"], np.zeros(2 * WIDTH + 3)][:max(1, len(known))], np.float64)
     network = context.broadcast(Network(inputs, known["quality"].to_numpy(float)) if len(known) else None)
     number = []
