@@ -1,9 +1,8 @@
 """Tail probabilities and quantiles of the chi-square and Student t distributions.
 
-Spark SQL has no incomplete gamma or beta function, so these run as small vectorised pandas
-UDFs over already-aggregated rows (one row per tested variable or fitted term), never over fact
-rows. The numerics are the standard series and continued-fraction expansions of the regularised
-incomplete gamma and beta functions.
+Spark SQL has neither, so these run as small vectorised pandas UDFs over already-aggregated rows
+(one row per tested variable or fitted term), never over fact rows. Degrees of freedom are whole
+numbers here, for which both tails are sums of elementary terms.
 """
 
 from __future__ import annotations
@@ -20,107 +19,47 @@ from pyspark.sql.types import DoubleType
 # Ship these helpers to the Python workers with the UDFs, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10_000
-
-
-def _gamma_series(a: float, x: float) -> float:
-    """Regularised lower incomplete gamma P(a, x) by its power series (x < a + 1)."""
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cont_fraction(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x) by Lentz's continued fraction (x >= a + 1)."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
 
 def chi2_sf(x: float, df: float) -> float:
-    """Upper tail P(X > x) of a chi-square variable with ``df`` degrees of freedom."""
+    """Upper tail P(X > x) of a chi-square variable with a whole number ``df`` of degrees of freedom:
+    the tail for one or two degrees, plus one term for every two more."""
     if x is None or df is None or math.isnan(x) or df <= 0:
         return float("nan")
     if x <= 0:
         return 1.0
-    a, half = df / 2.0, x / 2.0
-    if half < a + 1.0:
-        return max(0.0, 1.0 - _gamma_series(a, half))
-    return _gamma_cont_fraction(a, half)
-
-
-def _beta_cont_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cont_fraction(a, b, x) / a
-    return 1.0 - front * _beta_cont_fraction(b, a, 1.0 - x) / b
+    half, odd = x / 2.0, int(df) % 2
+    tail = math.erfc(math.sqrt(half)) if odd else 0.0
+    powers = [k + 0.5 if odd else float(k) for k in range(int(df) // 2)]
+    return min(1.0, tail + sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1.0)) for k in powers))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value P(|T| > |t|) of Student's t with ``df`` degrees of freedom."""
+    """Two-sided p-value P(|T| > |t|) of Student's t with a whole number ``df`` of degrees of freedom.
+
+    With the angle a = atan(|t| / sqrt(df)), both the p-value and its complement are parts of one
+    series in cos(a)^2: the complement is the first df // 2 terms, the p-value all later ones. The
+    later ones keep small p-values exact; near t = 0, where they fade slowly, the first ones serve.
+    """
     if t is None or df is None or math.isnan(t) or df <= 0:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return beta_inc(df / 2.0, 0.5, df / (df + t * t))
+    n, odd = int(df), int(df) % 2
+    angle = math.atan2(abs(t), math.sqrt(n))
+    square = n / (n + t * t)
+    scale = math.sin(angle) * (2.0 / math.pi * math.cos(angle) if odd else 1.0)
+    term, first = 1.0, 0.0
+    for k in range(1, n // 2 + 1):
+        first += term
+        term *= square * (2 * k - 1 + odd) / (2 * k + odd)
+    if abs(t) < 1.0:
+        return 1.0 - scale * first - (2.0 * angle / math.pi if odd else 0.0)
+    later, k = 0.0, n // 2
+    while term > later * 1e-17:
+        later += term
+        k += 1
+        term *= square * (2 * k - 1 + odd) / (2 * k + odd)
+    return scale * later
 
 
 def t_quantile(p: float, df: float) -> float:
