@@ -96,14 +96,15 @@ class RawTables:
 
 def fingerprint(spark: SparkSession, data_dir: str,
                 names=("occurrences", "aircraft", "injury", "narratives")) -> tuple:
-    """A cheap version stamp of the raw exports: per table, its file listing and line count.
-
-    Export files are immutable and new lines arrive as new files, so a changed stamp means new
-    input. The count reads no column data (Parquet answers it from row-group metadata), so the
-    stamp costs a listing and a footer scan, not a pass over the lines.
-    """
+    """A cheap version stamp of the raw exports: per table, its files with their length and time of
+    change, so new files and files rewritten in place both change it. It costs one listing."""
     stamp = []
     for n in names:
-        df = read_table(spark, data_dir, n)
-        stamp.append((n, tuple(sorted(df.inputFiles())), df.count()))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, n))
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        listing, files = store.listFiles(path, True), []
+        while listing.hasNext():
+            file = listing.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        stamp.append((n, tuple(sorted(files))))
     return tuple(stamp)
