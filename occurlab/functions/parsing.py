@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The same with an optional exponent, as coordinates may carry one.
-DECIMAL_EXP = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_EXP = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
-DATE_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_US_WITH_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_US_WITH_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Place values that mean "not recorded" (compared case-insensitively, without trimming).
 MISSING_PLACE_TOKENS = ("nan", "none", "na")
@@ -78,7 +78,7 @@ def minutes_to_hhmm(m) -> Column:
 def hhmm_text_minutes(c) -> Column:
     """``HH:MM`` text to minute of day; ``24:00`` is 0; anything else that is not a time is null."""
     s = _col(c)
-    ok = s.rlike(r"^[0-9]{2}:[0-9]{2}$")
+    ok = s.rlike(r"^[0-9]{2}:[0-9]{2}\z")
     h = F.substring(s, 1, 2).try_cast("int")
     mi = F.substring(s, 4, 2).try_cast("int")
     return F.when(ok & (h == 24) & (mi == 0), F.lit(0)).when(
@@ -102,7 +102,7 @@ def _coordinate(c, positive: str, negative: str, dms_digits: int) -> Column:
     packed = (F.substring(body, 1, deg).cast("double")
               + F.substring(body, deg + 1, 2).cast("double") / 60.0
               + F.substring(body, deg + 3, 2).cast("double") / 3600.0)
-    value = (F.when(body.rlike(f"^[0-9]{{{dms_digits}}}$"), packed)
+    value = (F.when(body.rlike(rf"^[0-9]{{{dms_digits}}}\z"), packed)
               .when(body.rlike(DECIMAL_EXP), body.try_cast("double")))
     return value * sign
 

@@ -60,7 +60,7 @@ def kmeans(df: DataFrame, features: Sequence[str], key: Sequence[str], k: int =
                 for i in range(k)]
 
     centres = centres_of(start, [[float(overall[f]) for f in feats]] * k)
-    for _ in range(max_iter):
+    for _ in range(max_iter - 1):  # the first means are a round too
         updated = centres_of(nearest_centre(feats, centres), centres)
         if updated == centres:
             break

@@ -38,8 +38,8 @@ def repeated_lines(df: DataFrame, table_name: str, id_col: str = "row_id") -> Da
 def orphan_lines(child: DataFrame, parent_keys: DataFrame, table_name: str,
                  key: str = "ev_id") -> DataFrame:
     """Child lines whose key matches no parent line (exact match), repeats included."""
-    parents = parent_keys.select(key).distinct()
-    return child.join(parents, key, "left_anti").select(
+    # Repeated parent keys don't matter here, and a plain side lets Spark split a hot key's lines.
+    return child.join(parent_keys.select(key), key, "left_anti").select(
         F.lit(table_name).alias("table_name"), "row_id", key)
 
 

@@ -44,6 +44,14 @@ def ols_fit(df: DataFrame, xs: Sequence[str], y: str, fill_zero: bool = True) ->
     means = np.array([row[f"m_{c}"] or 0.0 for c in cols])
     beta = np.linalg.pinv(cov[:p, :p]) @ cov[:p, p] if p else np.zeros(0)
     const = means[p] - float(beta @ means[:p]) if p else means[p]
+    if p:
+        # Collinear features leave directions that don't change the fit; the step along them that
+        # makes intercept and coefficients together as small as possible.
+        sizes, axes = np.linalg.eigh(cov[:p, :p])
+        free = axes[:, sizes <= 1e-13 * max(sizes.max(), 1e-300)]
+        pull = free.T @ means[:p]
+        beta = beta + free @ (const * pull / (1 + pull @ pull))
+        const = means[p] - float(beta @ means[:p])
     terms = [("const", float(const))] + [(c, float(b)) for c, b in zip(xs, beta)]
     spark = df.sparkSession
     return spark.createDataFrame([(t, c, i) for i, (t, c) in enumerate(terms)],

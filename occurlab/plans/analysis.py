@@ -314,12 +314,12 @@ def damage_by_light_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(per_light))
 
 
-def fatal_share_by_make(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
-    """Per aircraft make with at least ``min_rows`` master rows: rows, rows whose highest
-    injury is fatal, and the fatal share."""
+def fatal_share_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aircraft make: master rows, rows whose highest injury is fatal, and the fatal share.
+    Shares of makes with few rows say little; readers can filter by ``rows``."""
     master = master_table(spark, data_dir)
     out = master.groupBy("acft_make").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(F.col("ev_highest_injury") == "FATL").cast("bigint").alias("fatal_rows"))
-    return out.where(F.col("rows") >= min_rows).withColumn(
+    return out.withColumn(
         "fatal_share", F.col("fatal_rows") / F.col("rows"))
