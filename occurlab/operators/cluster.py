@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from occurlab.session import materialize
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """Index of the nearest centre by Euclidean distance; ties go to the lowest index."""
+def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Squared distance ``d2`` and index ``idx`` of the nearest centre; ties go to the lowest index."""
     candidates = []
     for i, c in enumerate(centres):
         d2 = None
@@ -24,7 +24,12 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
             term = (F.col(f).cast("double") - F.lit(float(v))) ** 2
             d2 = term if d2 is None else d2 + term
         candidates.append(F.struct(d2.alias("d2"), F.lit(i).alias("idx")))
-    return F.array_min(F.array(*candidates))["idx"].cast("int")
+    return F.array_min(F.array(*candidates))
+
+
+def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """Index of the nearest centre by Euclidean distance; ties go to the lowest index."""
+    return _nearest(features, centres)["idx"].cast("int")
 
 
 def cluster_centroids(df: DataFrame, features: Sequence[str], cluster: str) -> DataFrame:
@@ -33,38 +38,55 @@ def cluster_centroids(df: DataFrame, features: Sequence[str], cluster: str) -> D
                                    F.count(F.lit(1)).alias("size"))
 
 
+def _complete_points(df: DataFrame, features: Sequence[str], key: Sequence[str]) -> DataFrame:
+    points = materialize(df.select(*key, *features).na.drop(subset=list(features)))
+    if points.isEmpty():
+        raise ValueError("k-means needs at least one complete row")
+    return points
+
+
+def fitted_centres(points: DataFrame, features: Sequence[str], key: Sequence[str],
+                   ks: Sequence[int], max_iter: int = 15, seed: int = 0, digits: int = 9
+                   ) -> dict[int, list[list[float]]]:
+    """Final centres of Lloyd's algorithm for each number of clusters in ``ks``.
+
+    Rows start in a pseudo-random cluster (a fixed function of the key and seed). A round takes
+    each cluster's mean (an empty cluster keeps its previous centre, or the overall mean at the
+    start) and moves every row to its nearest centre. It ends when the centres repeat (compared
+    after rounding to ``digits`` decimals, so partition-dependent summation order cannot prevent
+    convergence) or after ``max_iter`` rounds. One aggregation a round serves every ``k`` still
+    moving; only the centres reach the driver.
+    """
+    feats = list(features)
+    overall = points.agg(*[F.avg(f).alias(f) for f in feats]).first()
+    chance = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
+    assigned = {k: F.pmod(chance, F.lit(k)).cast("int") for k in ks}
+    centres = {k: [[float(overall[f]) for f in feats]] * k for k in ks}
+    for _ in range(max_iter):
+        labels = F.array(*[F.struct(F.lit(k).alias("k"), label.alias("cluster"))
+                           for k, label in assigned.items()])
+        means = cluster_centroids(points.select(*feats, F.explode(labels).alias("_l")), feats,
+                                  "_l").collect()  # a row per centre
+        found = {tuple(r["_l"]): [round(float(r[f]), digits) for f in feats] for r in means}
+        updated = {k: [found.get((k, i), centres[k][i]) for i in range(k)] for k in assigned}
+        assigned = {k: nearest_centre(feats, c) for k, c in updated.items() if c != centres[k]}
+        centres |= updated
+        if not assigned:
+            break
+    return centres
+
+
 def kmeans(df: DataFrame, features: Sequence[str], key: Sequence[str], k: int = 4,
            max_iter: int = 15, seed: int = 0, digits: int = 9):
-    """Lloyd's algorithm on complete rows, starting from a pseudo-random cluster per row (a fixed
-    function of the key and seed). A round takes each cluster's mean (an empty cluster keeps its
-    previous centre, or the overall mean at the start) and moves every row to its nearest
-    centre; it stops when the centres repeat (compared after rounding to ``digits`` decimals,
-    so partition-dependent summation order cannot prevent convergence) or after ``max_iter``
-    rounds, then assigns once more.
+    """Lloyd's algorithm on complete rows (see :func:`fitted_centres`), each row then labelled with
+    its nearest final centre.
 
     Returns ``(labelled_rows, summary)``: rows with ``cluster``, and one row per cluster with
     its centre and size.
     """
     feats = list(features)
-    points = df.select(*key, *feats).na.drop(subset=feats)
-    points = materialize(points)
-    if points.isEmpty():
-        raise ValueError("k-means needs at least one complete row")
-    overall = points.agg(*[F.avg(f).alias(f) for f in feats]).first()
-    start = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), F.lit(k)).cast("int")
-
-    def centres_of(assign: Column, previous: list[list[float]]) -> list[list[float]]:
-        rows = {r["cluster"]: r for r in cluster_centroids(
-            points.withColumn("cluster", assign), feats, "cluster").collect()}  # k rows
-        return [[round(float(rows[i][f]), digits) for f in feats] if i in rows else previous[i]
-                for i in range(k)]
-
-    centres = centres_of(start, [[float(overall[f]) for f in feats]] * k)
-    for _ in range(max_iter - 1):  # the first means are a round too
-        updated = centres_of(nearest_centre(feats, centres), centres)
-        if updated == centres:
-            break
-        centres = updated
+    points = _complete_points(df, feats, key)
+    centres = fitted_centres(points, feats, key, [k], max_iter, seed, digits)[k]
     labelled = points.withColumn("cluster", nearest_centre(feats, centres))
     spark = df.sparkSession
     centre_rows = spark.createDataFrame(
@@ -75,3 +97,14 @@ def kmeans(df: DataFrame, features: Sequence[str], key: Sequence[str], k: int =
         "cluster", *feats, F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size")
     ).orderBy("cluster")
     return labelled, summary
+
+
+def within_cluster_squares(df: DataFrame, features: Sequence[str], key: Sequence[str],
+                           ks: Sequence[int], **fit) -> DataFrame:
+    """``(k, wcss)``: for each number of clusters, the sum over complete rows of the squared
+    distance to the nearest final centre."""
+    points = _complete_points(df, features, key)
+    centres = fitted_centres(points, features, key, ks, **fit)
+    sums = points.agg(*[F.sum(_nearest(features, centres[k])["d2"]).alias(f"k{k}") for k in ks])
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(f"k{k}").alias("wcss")) for k in ks])))

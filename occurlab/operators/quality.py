@@ -78,3 +78,30 @@ def split_valid(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
     failures = validation_failures(occurrences)
     passed = occurrences.join(failures.select("row_id").distinct(), "row_id", "left_anti")
     return passed, failures
+
+
+# Injury levels of injured persons, from light to grave.
+INJURY_LEVELS = ("MINR", "SERS", "FATL")
+
+
+def reconciled_injuries(current: DataFrame, injury: DataFrame) -> DataFrame:
+    """Per event, the injured total and gravest level it reports beside those of its own injury
+    lines, and whether they agree (null where the event reports nothing).
+
+    Lines that total others are left out; repeated lines count, so that they show up."""
+    persons = P.count_text("inj_person_count")
+    gravity = F.array_position(F.array(*map(F.lit, INJURY_LEVELS)), F.col("injury_level"))
+    items = injury.where(F.col("injury_level").isin(*INJURY_LEVELS)
+                         & ~F.col("inj_person_category").eqNullSafe(F.lit("TOTL"))).groupBy("ev_id").agg(
+        F.sum(persons).alias("_persons"), F.max(F.when(persons > 0, gravity)).alias("_gravity"))
+    levels = F.array(*map(F.lit, ("NONE", *INJURY_LEVELS)))
+    both = current.join(items, "ev_id", "left").select(
+        "ev_id", F.col("inj_tot_t").alias("reported_total"),
+        F.coalesce(F.col("_persons"), F.lit(0)).cast("bigint").alias("itemised_total"),
+        F.col("ev_highest_injury").alias("reported_level"),
+        F.get(levels, F.coalesce(F.col("_gravity"), F.lit(0)).cast("int")).alias("itemised_level"))
+    return both.select(
+        "ev_id", "reported_total", "itemised_total",
+        (F.col("reported_total") == F.col("itemised_total")).alias("total_agrees"),
+        "reported_level", "itemised_level",
+        (F.col("reported_level") == F.col("itemised_level")).alias("level_agrees"))

@@ -1,14 +1,14 @@
-"""Per-key reductions of export lines: latest revision, first non-null values, totals.
+"""Per-key reductions of export lines: latest revision, first non-null values, totals, history.
 
-All are hash aggregations with partial (map-side) aggregation, so a key that holds a large
-share of the lines is combined inside each input partition before the shuffle.
+The reductions aggregate partially before the shuffle, so a key that holds a large share of the
+lines is combined inside each input partition. Those that keep whole rows sort by key to do so.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,24 @@ def total_by_key(df: DataFrame, key: str, value: Column, name: str) -> DataFrame
     """Sum of ``value`` per key (nulls count as 0), as BIGINT column ``name``."""
     return df.groupBy(key).agg(
         F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name))
+
+
+def version_history(df: DataFrame, key: str, at: str, tie: str) -> DataFrame:
+    """Every state that each key's lines put on record: ``version`` from 1, ``valid_from``,
+    ``valid_to`` (null for the current one), the names of the ``changed`` columns, and the values.
+
+    Of lines with equal ``at`` the one with the greatest ``tie`` counts. Lines that change nothing
+    extend the version before them; a return to earlier values is a new version."""
+    values = [c for c in df.columns if c not in (key, at, tie)]
+    lines = df.groupBy(key, at).agg(F.max_by(F.struct(*values), F.col(tie)).alias("_now"))
+    order = Window.partitionBy(key).orderBy(at)
+    differs = F.array(*[F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_before.{c}")), F.lit(c))
+                        for c in values])
+    first = F.col("_before").isNull()
+    changes = (lines.withColumn("_before", F.lag("_now").over(order))
+               .withColumn("changed", F.when(first, F.array().cast("array<string>"))
+                           .otherwise(F.array_compact(differs)))
+               .where(first | (F.size("changed") > 0)))
+    return changes.select(
+        key, F.row_number().over(order).alias("version"), F.col(at).alias("valid_from"),
+        F.lead(at).over(order).alias("valid_to"), "changed", "_now.*")

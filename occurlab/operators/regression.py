@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from occurlab.functions.distributions import t_critical, t_two_sided
@@ -90,23 +90,45 @@ def ols_metrics(predicted: DataFrame, y: str, p: int, fill_zero: bool = True) ->
 
 # ---- linear trend of a series ----------------------------------------------------------------
 
+def _moments(x: str, y: str, over=lambda aggregate: aggregate) -> list[Column]:
+    """Size, means and centred sums of two columns; ``over`` can turn each aggregate into a window."""
+    xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
+    n = over(F.count(F.lit(1)))
+    return [n.alias("n"), over(F.avg(xs)).alias("mean_x"), over(F.avg(ys)).alias("mean_y"),
+            (over(F.var_pop(xs)) * n).alias("sxx"), (over(F.var_pop(ys)) * n).alias("syy"),
+            (over(F.covar_pop(xs, ys)) * n).alias("sxy")]
+
+
 def _trend_moments(series: DataFrame, x: str, y: str, by: Sequence[str] = (),
                    extra: Sequence[Column] = ()) -> DataFrame:
-    xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-    grouped = series.groupBy(*by) if by else series.groupBy()
-    return grouped.agg(*extra,
-        F.count(F.lit(1)).alias("n"), F.avg(xs).alias("mean_x"), F.avg(ys).alias("mean_y"),
-        (F.var_pop(xs) * F.count(F.lit(1))).alias("sxx"),
-        (F.var_pop(ys) * F.count(F.lit(1))).alias("syy"),
-        (F.covar_pop(xs, ys) * F.count(F.lit(1))).alias("sxy"))
+    return series.groupBy(*by).agg(*extra, *_moments(x, y))
 
 
 def _with_fit(m: DataFrame) -> DataFrame:
     slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
     m = m.withColumn("slope", slope)
     m = m.withColumn("intercept", F.col("mean_y") - F.col("slope") * F.col("mean_x"))
-    s2 = (F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2)
-    return m.withColumn("s", F.when(F.col("n") >= 3, F.sqrt(F.greatest(s2, F.lit(0.0)))))
+    rest = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
+    # What rounding leaves of a perfect fit counts as none.
+    s2 = F.when(rest > 1e-12 * F.col("syy"), rest).otherwise(0.0) / (F.col("n") - 2)
+    return m.withColumn("s", F.when(F.col("n") >= 3, F.sqrt(s2)))
+
+
+def _with_critical(fit: DataFrame, alpha: float) -> DataFrame:
+    return fit.withColumn("tcrit", F.when(F.col("n") >= 3,
+                                          t_critical(1 - alpha / 2, F.col("n") - 2)))
+
+
+def _prediction(t: Column) -> list[Column]:
+    """The trend's value at ``t`` with the intervals of the mean and of single observations."""
+    pred = F.col("slope") * t + F.col("intercept")
+    h = 1.0 / F.col("n") + F.try_divide((t - F.col("mean_x")) * (t - F.col("mean_x")),
+                                        F.col("sxx"))
+    half_mean = F.col("tcrit") * F.col("s") * F.sqrt(h)
+    half_obs = F.col("tcrit") * F.col("s") * F.sqrt(1 + h)
+    return [pred.alias("pred_events"),
+            (pred - half_mean).alias("mean_lo"), (pred + half_mean).alias("mean_hi"),
+            (pred - half_obs).alias("obs_lo"), (pred + half_obs).alias("obs_hi")]
 
 
 def trend_fit(series: DataFrame, x: str = "t", y: str = "events", alpha: float = 0.05
@@ -118,8 +140,7 @@ def trend_fit(series: DataFrame, x: str = "t", y: str = "events", alpha: float =
     se_m = F.try_divide(F.col("s"), F.sqrt(F.col("sxx")))
     se_b = F.col("s") * F.sqrt(1.0 / n + F.try_divide(F.col("mean_x") * F.col("mean_x"),
                                                       F.col("sxx")))
-    fit = fit.withColumn("tcrit", F.when(F.col("n") >= 3,
-                                         t_critical(1 - alpha / 2, F.col("n") - 2)))
+    fit = _with_critical(fit, alpha)
     rows = F.array(
         F.struct(F.lit("const").alias("term"), F.lit(0).alias("_pos"),
                  F.col("intercept").alias("coef"), se_b.alias("std_err")),
@@ -146,24 +167,42 @@ def trend_by_group(series: DataFrame, by: Sequence[str], x: str = "t", y: str =
 
 
 def forecast(series: DataFrame, x: str = "t", y: str = "events", horizon: int = 20,
-             alpha: float = 0.05) -> DataFrame:
+             alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
     """The next ``horizon`` month ends after the series, ``t = n .. n + horizon - 1``, the
-    prediction ``m t + b`` (not clamped) and the mean and observation intervals."""
-    fit = _with_fit(_trend_moments(series, x, y, extra=[F.max("month_end").alias("_last")]))
-    fit = fit.withColumn("tcrit", F.when(F.col("n") >= 3,
-                                         t_critical(1 - alpha / 2, F.col("n") - 2)))
-    steps = fit.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_k"))
+    prediction ``m t + b`` (not clamped) and the mean and observation intervals, null for fewer
+    than three months. With ``by``, every group has its own line and its own last month."""
+    fit = _with_fit(_trend_moments(series, x, y, by, extra=[F.max("month_end").alias("_last")]))
+    steps = _with_critical(fit, alpha).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("_k"))
     t = (F.col("n") + F.col("_k")).cast("int")
-    pred = F.col("slope") * t + F.col("intercept")
-    h = 1.0 / F.col("n") + F.try_divide((t - F.col("mean_x")) * (t - F.col("mean_x")),
-                                        F.col("sxx"))
-    half_mean = F.col("tcrit") * F.col("s") * F.sqrt(h)
-    half_obs = F.col("tcrit") * F.col("s") * F.sqrt(1 + h)
     return steps.select(
-        F.last_day(F.add_months(F.col("_last"), F.col("_k") + 1)).alias("month_end"),
-        t.alias("t"), pred.alias("pred_events"),
-        (pred - half_mean).alias("mean_lo"), (pred + half_mean).alias("mean_hi"),
-        (pred - half_obs).alias("obs_lo"), (pred + half_obs).alias("obs_hi"))
+        *by, F.last_day(F.add_months(F.col("_last"), F.col("_k") + 1)).alias("month_end"),
+        t.alias("t"), *_prediction(t))
+
+
+def backtest(series: DataFrame, x: str = "t", y: str = "events", least: int = 24,
+             horizon: int = 20, alpha: float = 0.05, tolerance: float = 1e-6) -> DataFrame:
+    """Errors of the forecasts that each past month would have made, by months ahead.
+
+    A line is fitted to the first ``o`` months for every ``o`` from ``least`` on, and its forecasts
+    of the next ``horizon`` months are held against what the series has there. ``inside`` is the
+    share of actual values within the observation interval, give or take ``tolerance``. The running
+    window takes the whole series in one task: it has one row a month, whatever the data's size."""
+    earlier = Window.orderBy(x).rowsBetween(Window.unboundedPreceding, -1)
+    fits = _with_fit(series.select(F.col(x).alias("_origin"),
+                                   *_moments(x, y, lambda aggregate: aggregate.over(earlier)))
+                     .where(F.col("n") >= least))
+    steps = _with_critical(fits, alpha).select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))
+    t = F.col("_origin") + F.col("months_ahead") - 1
+    actual = series.select(F.col(x).alias("_t"), F.col(y).cast("double").alias("_actual"))
+    made = steps.select("months_ahead", t.alias("_t"), *_prediction(t)).join(actual, "_t")
+    error = F.col("pred_events") - F.col("_actual")
+    inside = F.col("_actual").between(F.col("obs_lo") - tolerance, F.col("obs_hi") + tolerance)
+    return made.groupBy("months_ahead").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(inside.cast("double")).alias("inside"))
 
 
 def history_with_forecast(series: DataFrame, intervals: DataFrame, x: str = "t",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from occurlab.operators import profile as PR
 from occurlab.operators.hypothesis import screen_variables
-from occurlab.operators.regression import (forecast, history_with_forecast, ols_fit,
+from occurlab.operators.regression import (backtest, forecast, history_with_forecast, ols_fit,
                                            ols_metrics, ols_predict, trend_by_group, trend_fit)
 from occurlab.plans.master import (RawTables, build_stages, impute_engines_mode, master_table)
 from occurlab.session import materialize, new_run_folder
@@ -219,6 +219,18 @@ def _parquet_copy(df: DataFrame, path: str) -> str:
     return path
 
 
+def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per cell of predicted injuries against the actual ones, visibility, wind and seats: one
+    panel each, with cells 1 unit wide and a tenth of a person high."""
+    rows = regression_rows(master_table(spark, data_dir))
+    model = ols_fit(rows, REGRESSION_FEATURES, REGRESSION_TARGET)
+    panels = F.array(*[F.struct(F.lit(c).alias("panel"), F.floor(F.col(c)).cast("bigint").alias("x_cell"))
+                       for c in (REGRESSION_TARGET, "vis_sm", "wind_vel_kts", "total_seats")])
+    cells = ols_predict(rows, model, REGRESSION_FEATURES, REGRESSION_TARGET).select(
+        F.inline(panels), F.floor(10 * F.col("pred_inj_total")).cast("bigint").alias("pred_cell"))
+    return cells.groupBy("panel", "x_cell", "pred_cell").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def injury_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """R squared, adjusted R squared and observations of the injury regression."""
     rows = regression_rows(master_table(spark, data_dir))
@@ -260,11 +272,27 @@ def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_with_forecast(series, forecast(series, horizon=FORECAST_HORIZON))
 
 
+def _country_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.monthly_series(master_table(spark, data_dir), "ev_date", "ev_id", "inj_total",
+                             by=["ev_country"])
+
+
 def monthly_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trend line per country, each over its own gap-filled month range."""
-    series = PR.monthly_series(master_table(spark, data_dir), "ev_date", "ev_id", "inj_total",
-                               by=["ev_country"])
-    return trend_by_group(series, ["ev_country"])
+    return trend_by_group(_country_series(spark, data_dir), ["ev_country"])
+
+
+def forecast_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event counts of each country for the twenty months after its last one, with intervals.
+    Countries with fewer than three months have no interval and are left out."""
+    return forecast(_country_series(spark, data_dir), horizon=FORECAST_HORIZON,
+                    by=["ev_country"]).where(F.col("mean_lo").isNotNull())
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecasts made from every past month (with two years of history at least) were off,
+    by months ahead."""
+    return backtest(_series(spark, data_dir), least=24, horizon=FORECAST_HORIZON)
 
 
 def seats_before_fill(spark: SparkSession, data_dir: str) -> DataFrame:

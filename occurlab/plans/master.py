@@ -27,7 +27,7 @@ from occurlab.operators import clean as K
 from occurlab.operators import impute as I
 from occurlab.operators.reduce import first_non_null, latest_by, total_by_key
 from occurlab.session import materialize, new_run_folder
-from occurlab.sources.raw import OCCURRENCE_MEASURES, RawTables
+from occurlab.sources.raw import OCCURRENCE_MEASURES, RawTables, read_csv_exports
 
 START_DATE = "1980-01-01"
 
@@ -310,6 +310,13 @@ def build_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["parquet"])
 
 
+def master_from_csv(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Build the master table from the CSV exports in ``export_dir`` and write it as Parquet and as
+    CSV with a header; returns the written table."""
+    master = build_master(read_csv_exports(spark, export_dir), checkpoint=True)
+    return spark.read.parquet(write_master(master, new_run_folder(spark, "master"))["parquet"])
+
+
 def current_occurrences_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every occurrence line into a current-state table keyed by ``ev_id`` and return it.
 

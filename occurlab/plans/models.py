@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurlab.operators import classify as C
-from occurlab.operators.cluster import kmeans, nearest_centre
+from occurlab.operators.cluster import kmeans, nearest_centre, within_cluster_squares
 from occurlab.operators.ranking import encode, factorize, stratified_split
 from occurlab.plans.analysis import KEY, completeness, with_aircraft_age
 from occurlab.plans.master import master_table
@@ -218,6 +218,22 @@ def kmeans_position_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cluster_job(spark, df, feats, "kmeans_position_age")
 
 
+def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster sum of squares of one to eight position clusters: where the curve bends, more
+    clusters stop paying off."""
+    return within_cluster_squares(master_table(spark, data_dir), ["latitude", "longitude"], KEY,
+                                  range(1, 9), max_iter=15, seed=0)
+
+
+def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows per one-degree cell and position cluster."""
+    labelled, _ = kmeans(master_table(spark, data_dir), ["latitude", "longitude"], KEY, k=4,
+                         max_iter=15, seed=0)
+    return labelled.groupBy(F.floor("latitude").cast("int").alias("cell_lat"),
+                            F.floor("longitude").cast("int").alias("cell_lon"),
+                            "cluster").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row labelled with the nearest of four fixed position centres."""
     master = master_table(spark, data_dir)

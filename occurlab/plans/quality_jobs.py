@@ -6,10 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from occurlab.operators.quality import orphan_lines, repeated_lines, validation_failures
+from occurlab.functions.parsing import nan_to_null
+from occurlab.operators.quality import (orphan_lines, reconciled_injuries, repeated_lines,
+                                        validation_failures)
+from occurlab.operators.reduce import version_history
+from occurlab.plans.master import current_occurrences
 from occurlab.session import new_run_folder
 from occurlab.sources.csv_io import export_tables, read_csv, write_csv
-from occurlab.sources.raw import NARRATIVES, SCHEMAS, read_table
+from occurlab.sources.raw import NARRATIVES, OCCURRENCE_MEASURES, SCHEMAS, read_table
 
 RAW_EXPORTS = ("occurrences", "aircraft", "injury", "narratives")
 
@@ -40,6 +44,19 @@ def validate_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def reconcile_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The injured total and highest injury level of each current event against its injury lines."""
+    return reconciled_injuries(current_occurrences(read_table(spark, data_dir, "occurrences")),
+                               read_table(spark, data_dir, "injury"))
+
+
+def occurrence_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was on record about each event, from when until when, and what changed."""
+    lines = read_table(spark, data_dir, "occurrences")
+    return version_history(lines.withColumns({c: nan_to_null(c) for c in OCCURRENCE_MEASURES}),
+                           "ev_id", "exported_at", "row_id")
+
+
 def export_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five raw tables to CSV folders; return the manifest."""
     tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS}

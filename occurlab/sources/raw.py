@@ -5,8 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from occurlab.operators.clean import select_existing
+from occurlab.sources.csv_io import READ_OPTIONS, read_csv
+
 OCCURRENCES = T.StructType([
     T.StructField("row_id", T.LongType()),
     T.StructField("ev_id", T.StringType()),
@@ -94,6 +98,29 @@ class RawTables:
                      for n in ("occurrences", "aircraft", "injury", "narratives")))
 
 
+# Names of the CSV exports, and the columns without which no line can be placed.
+CSV_EXPORTS = {"occurrences": "events", "aircraft": "aircraft", "injury": "injury",
+               "narratives": "narratives"}
+REQUIRED = ("row_id", "ev_id")
+
+
+def read_csv_exports(spark: SparkSession, folder: str) -> RawTables:
+    """The raw tables from CSV exports with header lines. Columns are found by name and get their
+    declared types; further ones are ignored, and missing ones are null, except that an export
+    without ``ev_id`` or ``row_id`` is an error."""
+    tables = []
+    for name, export in CSV_EXPORTS.items():
+        path, declared = f"{folder}/{export}", SCHEMAS[name]
+        types = {f.name: f.dataType for f in declared}
+        header = spark.read.options(**READ_OPTIONS).csv(path).columns
+        lines = read_csv(spark, path, T.StructType(
+            [T.StructField(c, types.get(c, T.StringType())) for c in header]))
+        found = select_existing(lines, declared.names, REQUIRED)
+        tables.append(found.withColumns({c: F.lit(None).cast(types[c]) for c in declared.names
+                                         if c not in found.columns}).select(*declared.names))
+    return RawTables(*tables)
+
+
 def fingerprint(spark: SparkSession, data_dir: str,
                 names=("occurrences", "aircraft", "injury", "narratives")) -> tuple:
     """A cheap version stamp of the raw exports: per table, its files with their length and time of
