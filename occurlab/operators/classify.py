@@ -91,18 +91,15 @@ def knn_search(train: DataFrame, query: DataFrame, features: Sequence[str],
             cand = cand.where(F.col("_d2") <= float(radius * radius))
         qcols = [f"q_{f}" for f in feats]
         w = Window.partitionBy(*qcols).orderBy(*order)
-        counted = cand.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*qcols)))
-        resolved_rows = (counted.where(F.col("_n") >= need)
-                         .withColumn("rank", F.row_number().over(w))
-                         .where(F.col("rank") <= k))
-        resolved_rows = materialize(resolved_rows.select(
-            *qcols, F.col("rank").cast("int"),
-            *[F.col(f"train_{c}") for c in [*key, *carry]],
-            F.sqrt("_d2").alias("distance")))
-        results.append(resolved_rows)
+        # Only the rank limits the candidates, so Spark drops the others before the shuffle.
+        nearest = materialize(
+            cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+                *qcols, F.col("rank").cast("int"), *[F.col(f"train_{c}") for c in [*key, *carry]],
+                F.sqrt("_d2").alias("distance")))
+        done = nearest.where(F.col("rank") == need).select(*qcols)
+        results.append(nearest.join(done, qcols, "left_semi"))
         if final:
             break
-        done = resolved_rows.select(*qcols).distinct()
         pending = materialize(pending.join(done, qcols, "left_anti"))
         if pending.isEmpty():
             break

@@ -144,7 +144,9 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
     fences = quart.withColumns({
         "lo_fence": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
         "hi_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    tagged = long.join(fences.select("variable", by, "lo_fence", "hi_fence"), ["variable", by])
+    # One row per variable and group: broadcast, so that the rows of a large group stay spread.
+    tagged = long.join(F.broadcast(fences.select("variable", by, "lo_fence", "hi_fence")),
+                       ["variable", by])
     whisk = tagged.groupBy("variable", by).agg(
         F.min(F.when(F.col("value") >= F.col("lo_fence"), F.col("value"))).alias("whisker_lo"),
         F.max(F.when(F.col("value") <= F.col("hi_fence"), F.col("value"))).alias("whisker_hi"),

@@ -95,7 +95,7 @@ def stratified_split(df: DataFrame, label: str, key: Sequence[str], test: float
         "_quota", F.col("_base") + F.when(F.row_number().over(w) <= extra_total, 1).otherwise(0))
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in key]))
     ranked = running_total_below(hashed, [label], ["_h", *key], out="_pos")
-    out = ranked.join(quotas.select(label, "_quota"), label)
+    out = ranked.join(F.broadcast(quotas.select(label, "_quota")), label)  # a row per class
     return out.withColumn("split", F.when(F.col("_pos") < F.col("_quota"), "test")
                           .otherwise("train")).drop("_h", "_pos", "_quota")
 
@@ -106,7 +106,8 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     ``percentile``, without holding a group's values in one task.
 
     Values are counted per (group, value), ranked with :func:`running_total_below`, and the
-    two order statistics around each position are picked by one aggregation. Returns
+    two order statistics around each position are picked by one aggregation. Meant for few groups of
+    any size (variables, classes): one row per group is broadcast. Returns
     ``(groups..., n, q0, q1, ...)`` for groups with at least one non-null value.
     """
     keys = list(groups) or ["_all"]
@@ -117,7 +118,7 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str,
         F.count(F.lit(1)).alias("_c"))
     ranked = running_total_below(counts, keys, ["_v"], weight="_c", out="_below")
     totals = ranked.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    ranked = ranked.join(totals, keys)
+    ranked = ranked.join(F.broadcast(totals), keys)  # a row per group
     aggs = []
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1) * F.lit(float(p))

@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occurlab.plans.master import (AIRCRAFT_FIELDS, MASTER_COLUMNS, RawTables,
-                                   build_stages_from, current_occurrences, injury_totals)
-from occurlab.session import new_run_folder
+from occurlab.plans.master import (AIRCRAFT_FIELDS, RawTables, build_master_from,
+                                   current_occurrences, injury_totals)
+from occurlab.session import state_folder
 from occurlab.sources import versioned as V
 
 
@@ -108,15 +108,12 @@ def refresh_master(raw: RawTables, root: str) -> DataFrame:
     narratives = V.read_latest(spark, f"{root}/state/narratives")
     if narratives is None:
         narratives = raw.narratives.limit(0)
-    master = build_stages_from(current, aircraft_first, injuries, narratives,
-                               checkpoint=True).master
-    return V.write_next(master.select(*MASTER_COLUMNS), f"{root}/master", version=built_from)
+    master = build_master_from(current, aircraft_first, injuries, narratives, checkpoint=True)
+    return V.write_next(master, f"{root}/master", version=built_from)
 
 
 def incremental_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a master table from the raw exports in ``data_dir``; a second refresh with no
-    new lines finds nothing to absorb and returns the published master unchanged."""
-    root = new_run_folder(spark, "incremental_master")
-    raw = RawTables.load(spark, data_dir)
-    refresh_master(raw, root)
-    return refresh_master(raw, root)
+    """Refresh the master table kept for the raw exports in ``data_dir``: a later call absorbs only
+    the lines that came since, and without any returns the published master unchanged."""
+    return refresh_master(RawTables.load(spark, data_dir),
+                          state_folder(spark, "incremental_master", data_dir))

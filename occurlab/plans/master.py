@@ -26,7 +26,7 @@ from occurlab.functions import parsing as P
 from occurlab.operators import clean as K
 from occurlab.operators import impute as I
 from occurlab.operators.reduce import first_non_null, latest_by, total_by_key
-from occurlab.session import materialize, new_run_folder
+from occurlab.session import materialize, new_run_folder, state_folder
 from occurlab.sources.raw import OCCURRENCE_MEASURES, RawTables, read_csv_exports
 
 START_DATE = "1980-01-01"
@@ -204,7 +204,22 @@ def build_stages_from(current: DataFrame, aircraft_first: DataFrame, injuries: D
 
 def build_master(raw: RawTables, checkpoint: bool = False) -> DataFrame:
     """The master table (lazy), 23 columns keyed by ``(ev_id, narr_row_id)``."""
-    return build_stages(raw, checkpoint).master
+    return build_master_from(current_occurrences(raw.occurrences),
+                             aircraft_first_values(raw.aircraft), injury_totals(raw.injury),
+                             raw.narratives, checkpoint)
+
+
+def build_master_from(current: DataFrame, aircraft_first: DataFrame, injuries: DataFrame,
+                      narratives: DataFrame, checkpoint: bool = False) -> DataFrame:
+    """The master table from already-reduced inputs. The stages run on narrative line numbers
+    alone; the text joins the finished rows, so the imputations never shuffle it."""
+    without_text = narratives.withColumn("narr_cause", F.lit(None).cast("string"))
+    rows = build_stages_from(current, aircraft_first, injuries, without_text, checkpoint).master
+    text = narratives.select("ev_id", F.col("row_id").alias("narr_row_id"), "narr_cause")
+    # With the event in the key, rows without a narrative don't meet in one task.
+    return (rows.drop("narr_cause").join(text, ["ev_id", "narr_row_id"], "left")
+            .withColumn("narr_cause", F.coalesce("narr_cause", F.lit("missing")))
+            .select(*MASTER_COLUMNS))
 
 
 _BUILT_MASTERS: dict[tuple, str] = {}
@@ -324,7 +339,7 @@ def current_occurrences_table_job(spark: SparkSession, data_dir: str) -> DataFra
     from occurlab.sources.versioned import upsert
 
     raw = RawTables.load(spark, data_dir)
-    return upsert(raw.occurrences, new_run_folder(spark, "current_occurrences"),
+    return upsert(raw.occurrences, state_folder(spark, "current_occurrences", data_dir),
                   current_occurrences)
 
 

@@ -56,14 +56,14 @@ def top_unigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most frequent word pairs in at least three documents (also written as CSV)."""
-    top = materialize(TM.top_bigrams(master_documents(spark, data_dir), KEY, 3, 200))
+    top = materialize(TM.top_bigrams(master_documents(spark, data_dir), 3, 200))
     write_csv(top.coalesce(1), f"{new_run_folder(spark, 'terms')}/top_bigrams")
     return top
 
 
 def term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-cloud weights of the top words and the top pairs."""
-    return TM.term_weights(master_documents(spark, data_dir), KEY, 200, 3)
+    return TM.term_weights(master_documents(spark, data_dir), 200, 3)
 
 
 def top_terms_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def top_terms_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_unigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top cause words from mergeable per-partition frequent-item summaries."""
+    """Top cause words from a frequent-items sketch."""
     return TM.approx_top_unigrams(master_documents(spark, data_dir), 200)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -66,6 +67,13 @@ def new_run_folder(spark: SparkSession, job_name: str) -> str:
     return f"{work_root(spark)}/runs/{job_name}-{uuid.uuid4().hex[:12]}"
 
 
+def state_folder(spark: SparkSession, job_name: str, data_dir: str) -> str:
+    """The folder in which a job keeps its progress on the exports in ``data_dir``. Every call gives
+    the same one, in later sessions too, so a job that was stopped goes on where it was."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/state/{job_name}-{source}"
+
+
 def materialize(df):
     """Cut a long lineage by writing ``df`` as a Parquet table in the shared work folder and
     reading it back.

@@ -79,3 +79,30 @@ def test_per_group_top_words_limit_before_the_shuffle(spark):
                                  "ev_type string, words array<string>")
     plan = _plan_text(top_terms_by_group(docs, "ev_type", 20))
     assert "WindowGroupLimit" in plan
+
+
+def _shuffles(df):
+    """The operators of a plan that shuffle, each with its columns and its key."""
+    return [part for part in _plan_text(df).split("\n\n") if ") Exchange" in part and "Arguments" in part]
+
+
+def test_imputations_shuffle_no_narrative_text(spark, sf_dir):
+    from occurlab.plans.master import RawTables, build_master
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        by_model = [s for s in _shuffles(build_master(RawTables.load(spark, sf_dir)))
+                    if "hashpartitioning(acft_model" in s]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert by_model and not any("narr_cause" in s for s in by_model)
+
+
+def test_word_pairs_are_counted_with_one_shuffle(spark):
+    from occurlab.operators.textmine import bigram_counts
+
+    docs = spark.createDataFrame([(["a", "b", "a", "b"],), (["a", "b"],), ([],)], "words array<string>")
+    counts = bigram_counts(docs)
+    assert len(_shuffles(counts)) == 1
+    assert {tuple(r) for r in counts.collect()} == {("a b", 3, 2), ("b a", 1, 1)}

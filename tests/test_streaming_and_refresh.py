@@ -89,3 +89,24 @@ def test_refresh_resumes_after_a_stop_before_publishing(spark, sf_dir, duck):
     refresh_states(raw, root)          # a run that absorbed new lines, then stopped
     master = refresh_master(raw, root)  # the next run publishes from the recorded states
     assert_same_rows(master, duck, STAGE_SQL["build_master"])
+
+
+def test_jobs_resume_from_their_own_folder(spark, sf_dir):
+    from occurlab.plans.incremental import incremental_master_refresh
+
+    root = tempfile.mkdtemp(prefix="resume-")
+    for name in ("occurrences", "injury"):
+        _split_into_files(spark, sf_dir, name, 2, root)
+        _deliver(root, name, 0)
+    batches = []
+    for _ in range(2):
+        totals = S.stream_injury_totals(spark, root)
+        folder = S.state_folder(spark, "stream_injury", root)
+        batches.append(spark.read.parquet(f"{folder}/table").groupBy("batch_id").count().count())
+        if len(batches) == 1:
+            _deliver(root, "injury", 1)
+    want = spark.read.parquet(f"{root}/injury.parquet").select("ev_id").distinct().count()
+    assert batches == [1, 2] and totals.count() == want
+
+    first = incremental_master_refresh(spark, sf_dir).inputFiles()
+    assert incremental_master_refresh(spark, sf_dir).inputFiles() == first
