@@ -13,7 +13,9 @@ from html import unescape
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|iframe|textarea|select|svg|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)?/>"
+    r"|<(script|style|title|noscript|template|iframe|textarea|select|svg|object)(?=[\s/>])[^>]*>"
+    r".*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)

@@ -122,3 +122,10 @@ def test_page_blocks_of_broken_markup():
     blocks = page_blocks("<p>a<b>b</b> &amp; c<p>d<br>e<script>x<p></script><div class='ad box'>f</di")
     assert [b.text for b in blocks] == ["ab & c", "d", "e", "f"]
     assert blocks[-1].path == ("div", "ad", "box")
+
+
+def test_page_blocks_keep_text_after_custom_and_self_closed_elements():
+    for tag in ("<svg-icon name='x'>", "<select-box>", "<svg/>", "<svg viewBox='0 0 1 1' />", '<svg aria-label="a > b"/>'):
+        assert [b.text for b in page_blocks(f"<p>a</p>{tag}<p>b</p>")] == ["a", "b"], tag
+    assert [b.text for b in page_blocks("<p>a</p><svg class='x'><text>no</text><path d=''/></svg><p>b</p>")] == ["a", "b"]
+    assert [b.text for b in page_blocks("<p>a</p><select><option>no</select-box></select ><p>b</p>")] == ["a", "b"]
