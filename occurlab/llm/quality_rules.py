@@ -26,9 +26,19 @@ from occurlab.llm.common import WORD_SEPARATORS, free_name, read_table, split_wo
 
 SYMBOLS = b"#*$%&|<>"
 SEPARATORS = ("|", "»", "•", "·", ">")
+BULLETS = " \t•·»>"
+# Whole phrases of notices, so that text about cookies, copyright or licences stays.
 BOILERPLATE = re.compile(
-    r"all rights reserved|licensed under|released under|copyright|cookie|privacy policy"
-    r"|terms of (?:use|service)|enable javascript|subscribe to|sign up|log in", re.IGNORECASE)
+    r"\ball rights reserved\b"
+    r"|(?:^\W*|[.!?|]\s+|\b(?:is|are) )(?:licensed|released|distributed) under .*(?:\blicen[cs]e\b|\bcc\b|\bgpl)"
+    r"|\bcopyright (?:\(c\)|©|\d{4}\b)|(?:\(c\)|©) ?(?:copyright )?\d{4}\b"
+    r"|\b(?:web)?site uses cookies\b|\baccept all cookies\b|\bcookie (?:policy|settings|preferences)\b"
+    r"|\bwe use cookies(?:\W*$| on (?:this|our)\b| and similar\b"
+    r"| to (?:improve|ensure|enhance|personali[sz]e|analy[sz]e|give you|provide you|offer you)\b)"
+    r"|\b(?:our|this) (?:privacy policy|terms of (?:use|service))\b|\bprivacy policy\W+(?:and )?terms of\b"
+    r"|\benable javascript\b|\bsubscribe to our\b|\bsign up (?:for (?:our|free)|now|today|here)\b"
+    r"|\blog in (?:to (?:your|continue|view|comment|post|reply)|or (?:sign up|register))\b"
+    r"|^\W*(?:privacy policy|terms of (?:use|service)|sign up|log in)\W*$", re.IGNORECASE)
 BASE_COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                 "n_repeat_words long, base_failed boolean, kept boolean, lost_words long")
 
@@ -71,7 +81,7 @@ def failing_rule(line: str, words: list[bytes], limits: RuleLimits) -> str | Non
     n = len(words)
     if not n:
         return None
-    if n >= 3 and sum(map(line.count, SEPARATORS)) > limits.separators_per_word * n:
+    if n >= 3 and sum(map(line.lstrip(BULLETS).count, SEPARATORS)) > limits.separators_per_word * n:
         return "navigation"
     raw = line.encode()
     if len(raw) - len(raw.translate(None, SYMBOLS)) > limits.symbols_per_word * n:

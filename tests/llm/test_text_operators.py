@@ -65,6 +65,21 @@ def test_quality_rules_keep_prose_and_drop_junk_lines(odd_documents, spark):
     assert quality_rules.judge_documents(odd_documents, verdict="v").count() == 9
 
 
+def test_lines_about_cookies_and_copyright_are_not_notices():
+    def rule(line):
+        return quality_rules.failing_rule(line, quality_rules.split_words(line), quality_rules.RuleLimits())
+
+    for line in ("Let the cookies cool on a rack.", "We use cookies to make the crust.", "Copyright lasts for seventy years.",
+                 "She found the catalog in a drawer.", "A dialog in two acts.", "The film was released under a new title.",
+                 "• Brown sugar", "• Two eggs", "> so it goes"):
+        assert rule(line) is None, line
+    for line in ("We use cookies to improve your visit.", "Copyright (c) 2020 Example Press", "© 2020 Example Press",
+                 "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.",
+                 "Released under the MIT License.", "All rights reserved.", "Please log in to continue."):
+        assert rule(line) == "boilerplate", line
+    assert rule("• Home • News • Sport") == "navigation"
+
+
 def test_packing_round_trip_and_bound(odd_documents):
     rows = packing.pack_documents(odd_documents).toPandas()
     assert set(rows["doc_id"]) == set(range(9))
