@@ -1,118 +1,55 @@
 """Interleave sources by target weights, so that any stretch of the order is mixed as intended.
 
-Each source's documents form blocks, and the order is a series of cycles in which a source with a
-target of ``a`` parts gets ``a`` blocks. Within a cycle every block has a release time and a
-deadline (its window under perfectly even progress), and the released block with the earliest
-deadline goes next. At any point of a cycle, a source is therefore less than one block away from
-its share. A source that runs out leaves later cycles; the others keep their proportions. Every
-document gets a place.
-
-Only the number of documents per source reaches the driver. Documents are numbered in a random
-but repeatable order, in buckets, so a source of any size is spread over tasks.
+Each source's documents form blocks. Under perfectly even progress, block ``k`` of a source with
+weight ``w`` has the window from ``k / w`` to ``(k + 1) / w``, and blocks are ordered by the middle
+of their windows. At any point a source is less than half a block away from its share, plus its
+share of at most half as many blocks as there are sources. When a source runs out, the others keep
+their proportions. Every document gets a place.
+
+Weights stay exact for any number of sources. Documents are numbered in a random but repeatable
+order; numbers and places come from range sorts, so a source of any size is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurlab.llm.common import free_name, read_table
+from occurlab.operators.ranking import running_total_below
 from occurlab.session import materialize
 
 BLOCK_DOCS = 8
-TOTAL_PARTS = 200
-BUCKET_DOCS = 2048
-
-# The order of one cycle: ``blocks`` holds the blocks per source, ``total`` their sum. State: blocks
-# placed per source, and the sources in order of their turns.
-EARLIEST_DEADLINE_FIRST = """
-aggregate(
-  sequence(0, total - 1),
-  named_struct('placed', transform(blocks, b -> 0), 'turns', cast(array() as array<int>)),
-  (s, t) -> transform(
-    array(array_min(transform(
-      filter(sequence(0, size(blocks) - 1),
-             i -> s.placed[i] < blocks[i] and s.placed[i] * total < (t + 1) * blocks[i]),
-      i -> named_struct('deadline', ((s.placed[i] + 1) * total + blocks[i] - 1) div blocks[i],
-                        'source', i))).source),
-    chosen -> named_struct(
-      'placed', transform(s.placed, (n, i) -> if(i = chosen, n + 1, n)),
-      'turns', concat(s.turns, array(chosen))))[0],
-  s -> s.turns)
-"""
-
-
-def tempered_parts(counts: dict, total: int = TOTAL_PARTS, power: float = 0.5) -> dict:
-    """Targets in parts of about ``total``, in proportion to a power of each source's documents:
-    1 keeps the sources' own sizes, 0 makes them equal."""
-    weight = sum(n ** power for n in counts.values())
-    return {source: max(1, round(total * n ** power / weight)) for source, n in counts.items()}
 
 
-def _cycle_kinds(blocks: list[int], parts: list[int]) -> tuple[list[int], list[list[int]]]:
-    """First cycles of the stretches in which every cycle has the same blocks per source, and
-    those blocks."""
-    starts = sorted({0, *(c for n, a in zip(blocks, parts) for c in (n // a, n // a + 1))})
-    kinds = [(start, [min(a, max(0, n - start * a)) for n, a in zip(blocks, parts)])
-             for start in starts]
-    kinds = [(start, kind) for start, kind in kinds if sum(kind)]
-    return [start for start, _ in kinds], [kind for _, kind in kinds]
-
-
-def _numbers(values: list[int]) -> Column:
-    return F.array(*[F.lit(v).cast("long") for v in values])
+def target_weight(parts: dict | None) -> Column:
+    """The weight of a row (source, count): that of ``parts``, 1 where one is missing; without
+    ``parts`` the square root of the source's documents."""
+    if parts is None:
+        return F.sqrt("count")
+    return F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(source)), F.lit(float(weight)))
+                        for source, weight in parts.items()], F.lit(1.0))
 
 
 def mix_order(docs: DataFrame, parts: dict | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``doc_id``, ``source`` and ``position`` of every row, plus ``block`` (its block's place in
-    the order). ``parts`` maps sources to whole parts, 1 where one is missing; without it, targets
-    follow the square root of each source's size. A null source is a source of its own. Positions
-    rise without repeats; a source's last block may be short and leave a gap."""
-    slim = docs.select("doc_id", "source")
-    counts = {row["source"]: row["count"] for row in slim.groupBy("source").count().collect()}
-    if not counts:
-        return slim.select("*", F.lit(0).cast("long").alias("position"), F.lit(0).cast("long").alias("block"))
-    sources = sorted(counts, key=lambda s: (s is None, s))
-    target = tempered_parts(counts) if parts is None else parts
-    shares = [max(1, int(target.get(s, 1))) for s in sources]
-    blocks = [-(-counts[s] // block_docs) for s in sources]
-    starts, kinds = _cycle_kinds(blocks, shares)
-
-    spark = docs.sparkSession
-    one = spark.range(1)
-    known = one.select(F.inline(F.array(*[
-        F.struct(F.lit(s).cast(docs.schema["source"].dataType).alias("known"), F.lit(k).alias("number"),
-                 F.lit(shares[k]).alias("share"), F.lit(-(-counts[s] // BUCKET_DOCS)).alias("buckets"))
-        for k, s in enumerate(sources)])))
-    turns = (one.select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("kind"), _numbers(kind).alias("blocks"),
-                 F.lit(sum(kind)).cast("long").alias("total")) for k, kind in enumerate(kinds)])))
-        .select("kind", F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("slot", "number"))
-        .withColumn("turn", F.row_number().over(
-            Window.partitionBy("kind", "number").orderBy("slot")) - 1))
-
-    # Both tables have a fixed bound: a row per source, and a row per source part and kind of cycle.
-    placed = slim.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("known"))).withColumn(
-        "bucket", F.pmod(F.xxhash64("doc_id"), F.col("buckets")))
-    sizes = placed.groupBy("number", "bucket").count()
-    before = sizes.select("number", "bucket", (F.sum("count").over(
-        Window.partitionBy("number").orderBy("bucket")) - F.col("count")).alias("before"))
-    ranked = placed.withColumn("rank", F.row_number().over(
-        Window.partitionBy("number", "bucket").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")) - 1)
-    own_block = F.floor(F.col("nth") / block_docs)
-    numbered = (ranked.join(before, ["number", "bucket"])
-                .withColumn("nth", F.col("before") + F.col("rank"))
-                .withColumn("cycle", F.floor(own_block / F.col("share")))
-                .withColumn("turn", F.pmod(own_block, F.col("share")).cast("int"))
-                .withColumn("kind", F.size(F.filter(_numbers(starts), lambda s: s <= F.col("cycle"))) - 1))
-    earlier = F.aggregate(
-        F.arrays_zip(_numbers(blocks).alias("n"), _numbers(shares).alias("a")), F.lit(0).cast("long"),
-        lambda total, x: total + F.least(x["n"], x["a"] * F.col("cycle")))
-    return (numbered.join(F.broadcast(turns), ["kind", "number", "turn"])
-            .withColumn("block", earlier + F.col("slot"))
-            .select("doc_id", "source",
-                    (F.col("block") * block_docs + F.pmod(F.col("nth"), F.lit(block_docs))).alias("position"),
-                    "block"))
+    the order). ``parts`` maps sources to positive weights, 1 where one is missing; without it,
+    targets follow the square root of each source's size. A null source is a source of its own.
+    Positions rise without repeats; a source's last block may be short and leave a gap."""
+    # Joins drop null keys, so each source also has a name that is never null.
+    named = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    slim = docs.select("doc_id", "source", named.alias("name"), F.xxhash64("doc_id", F.lit(1)).alias("chance"))
+    weights = slim.groupBy("source", "name").count().select("name", target_weight(parts).alias("weight"))
+    numbered = materialize(
+        running_total_below(slim, ["name"], ["chance", "doc_id"], out="nth")
+        .select("doc_id", "source", "name", F.floor(F.col("nth") / block_docs).alias("own_block"),
+                F.pmod("nth", F.lit(block_docs)).alias("inside")))
+    # A row per source, so every task can hold the weights.
+    heads = (numbered.filter("inside = 0").select("name", "own_block").join(F.broadcast(weights), "name")
+             .withColumn("middle", (F.col("own_block") + 0.5) / F.col("weight")))
+    blocks = running_total_below(heads, [], ["middle", "name", "own_block"], out="block")
+    return (numbered.join(blocks.select("name", "own_block", "block"), ["name", "own_block"])
+            .select("doc_id", "source", (F.col("block") * block_docs + F.col("inside")).alias("position"), "block"))
 
 
 def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:

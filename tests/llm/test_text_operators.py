@@ -124,6 +124,14 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert mixing.mix_order(docs.limit(0)).count() == 0
 
 
+def test_many_small_sources_leave_a_large_one_its_share(spark):
+    docs = spark.range(9600).selectExpr("id as doc_id", "if(id < 3200, 0, 1 + id % 400) as source")
+    rows = mixing.mix_order(docs, block_docs=1).toPandas().sort_values("position")
+    share = 3200 ** 0.5 / (3200 ** 0.5 + 400 * 16 ** 0.5)
+    large = (rows["source"] == 0).to_numpy()[:6000]  # until the small sources run out
+    assert np.abs(np.cumsum(large) - np.arange(1, 6001) * share).max() < 0.5 + share * 401 / 2
+
+
 def test_vector_search_breaks_ties_by_id(spark):
     rows = [(i, [float(i % 3), 1.0]) for i in range(50)] + [(50, None), (51, [None, 1.0]), (52, [float("nan"), 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").select(
