@@ -58,10 +58,12 @@ def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_mixed_order(docs: DataFrame, parts: dict | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """``docs`` sorted into the mixed order. Rows that share a ``doc_id`` stand together; rows
-    without one come first."""
-    position, key = free_name(docs, "position"), free_name(docs, "position_id")
+    """``docs`` sorted into the mixed order, with their place in it as ``position`` (a column of that
+    name is replaced), as files don't keep the order of rows. Rows that share a ``doc_id`` share a
+    position; rows without one come first, at 0."""
+    docs, key = docs.drop("position"), free_name(docs, "position_id")
     order = materialize(mix_order(docs, parts, block_docs).groupBy(F.col("doc_id").alias(key))
-                        .agg(F.min("position").alias(position)))
+                        .agg(F.min("position").alias("position")))
     return (docs.join(order, docs["doc_id"] == order[key], "left")
-            .repartitionByRange(position).sortWithinPartitions(position).select(*docs.columns))
+            .withColumn("position", F.coalesce("position", F.lit(0).cast("long")))
+            .repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns, "position"))

@@ -6,6 +6,9 @@ decreasing, and a lower bound on its number of sequences (the largest that a fam
 dual-feasible functions gives) certifies the result. Groups that use more than their bound send
 the documents of their least filled sequences to each other, and those are packed again in fewer,
 mixed groups, until the bounds are met or one group is left.
+
+Where documents have a ``position`` in an intended order, groups are consecutive stretches of it, and
+sequence ids rise with the position of the piece that opens each sequence.
 """
 
 from __future__ import annotations
@@ -88,7 +91,8 @@ def cut(ids: bytes, length: int = LENGTH) -> list[tuple[int, int, int, int]]:
 
 def token_pieces(docs: DataFrame, ranks: str, length: int = LENGTH) -> DataFrame:
     """Pieces of every document: doc_id, piece, start, length, ids_crc32. The end id follows each
-    document, so an empty or null text is one piece of length 1."""
+    document, so an empty or null text is one piece of length 1. A ``position`` is passed on."""
+    keys = ["doc_id", *(["position"] if "position" in docs.columns else [])]
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     end = np.array([END], "<u4").tobytes()
     encoder = []
@@ -96,13 +100,13 @@ def token_pieces(docs: DataFrame, ranks: str, length: int = LENGTH) -> DataFrame
     def pieces(rows: pd.DataFrame) -> pd.DataFrame:
         if not encoder:
             encoder.append(WordEncoder(shared.value))
-        found = [(doc_id, *piece) for doc_id, text in zip(rows["doc_id"], rows["text"])
+        found = [(*key, *piece) for *key, text in zip(*(rows[k] for k in keys), rows["text"])
                  for piece in cut(encoder[0].encode(text or "") + end, length)]
-        return pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        return pd.DataFrame(found, columns=[*keys, "piece", "start", "length", "ids_crc32"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs.select("doc_id", "text"), pieces,
-                    f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    types = ", ".join(f"{k} {docs.schema[k].dataType.simpleString()}" for k in keys)
+    return map_rows(docs.select(*keys, "text"), pieces,
+                    f"{types}, piece int, start long, length long, ids_crc32 long")
 
 
 def lower_bound(sizes: np.ndarray, length: int = LENGTH) -> int:
@@ -159,20 +163,38 @@ def pack_group(group: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
     return group.assign(bin=bins, offset=offsets, again=loose[bins])
 
 
+def number_in_order(packed: DataFrame) -> DataFrame:
+    """``packed`` with a ``sequence_id`` that rises with the position of each sequence's first piece."""
+    packed = materialize(packed)
+    # Range partitions keep their order, so these ids rise over all of them.
+    numbers = materialize(
+        packed.filter("offset = 0").select("position", "piece", "sequence")
+        .repartitionByRange("position", "piece", "sequence")
+        .sortWithinPartitions("position", "piece", "sequence")
+        .select("sequence", F.monotonically_increasing_id().alias("sequence_id")))
+    return packed.join(numbers, "sequence")
+
+
 def pack_pieces(pieces: DataFrame, length: int = LENGTH, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` (doc_id, piece, length, ...) with ``sequence_id`` and ``offset``. Full-length
-    pieces have a sequence each; the rest are packed in groups of about ``group_pieces``."""
+    pieces have a sequence each; the rest are packed in groups of about ``group_pieces``. With a column
+    ``position``, groups and sequence ids follow it; it isn't part of the result."""
+    ordered = "position" in pieces.columns
     full = pieces.filter(F.col("length") == length)
     open_pieces = pieces.filter(F.col("length") < length)
     columns = pieces.columns
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     done = [full.select(*columns, F.concat_ws("-", F.lit("full"), F.monotonically_increasing_id())
                         .alias("sequence"), F.lit(0).cast("long").alias("offset"))]
-    left, turn = open_pieces.count(), 0
+    left, turn, groups = open_pieces.count(), 0, None
+    end = pieces.agg(F.max("position")).first()[0] if ordered and left else 0
     while left:
-        groups = -(-left // group_pieces)
-        dealt = open_pieces.withColumn("group", F.pmod(F.xxhash64(
-            "doc_id", "piece", F.lit(turn)), F.lit(groups)))
+        # Stretches of the order must grow with each turn, or the same pieces would meet again.
+        most = max(1, groups - 1) if ordered and groups else left
+        groups = min(-(-left // group_pieces), most)
+        group = (F.floor(F.col("position") / F.lit((end + 1) / groups)) if ordered else
+                 F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups)))
+        dealt = open_pieces.withColumn("group", group)
         packed = materialize(dealt.groupBy("group").applyInPandas(
             lambda group: pack_group(group, length),
             f"{fields}, group long, bin long, offset long, again boolean"))
@@ -187,12 +209,15 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, group_pieces: int = GRO
     whole = done[0]
     for part in done[1:]:
         whole = whole.unionByName(part)
+    if ordered:
+        return number_in_order(whole).select(*[c for c in columns if c != "position"], "sequence_id", "offset")
     return whole.select(*columns, F.xxhash64("sequence").alias("sequence_id"), "offset")
 
 
 def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer_folder: str | None = None) -> DataFrame:
     """Every piece of every document with its place: doc_id, piece, start, length, ids_crc32,
-    sequence_id and offset. Null texts count as empty; repeated rows are packed each."""
+    sequence_id and offset. Null texts count as empty; repeated rows are packed each. The order of a
+    column ``position``, if there is one, survives in sequence_id."""
     pieces = materialize(token_pieces(docs, read_ranks(tokenizer_folder), length))
     return pack_pieces(pieces, length)
 

@@ -91,6 +91,22 @@ def test_packing_round_trip_and_bound(odd_documents):
     assert rows["sequence_id"].nunique() >= packing.lower_bound(rows["length"].to_numpy())
 
 
+def test_packed_sequences_keep_the_mixed_order(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "if(id < 1600, 'a', 'b') as source")
+    mixed = mixing.in_mixed_order(docs, {"a": 4, "b": 1})
+    pieces = mixed.selectExpr("doc_id", "position", "0 as piece", "300L + doc_id * 7919 % 400 as length")
+    rows = packing.pack_pieces(pieces, group_pieces=200).toPandas()
+    assert sorted(rows["doc_id"]) == list(range(2000)) and "position" not in rows
+    place = mixed.toPandas().set_index("doc_id")["position"]
+    first = rows[rows["offset"] == 0].sort_values("sequence_id")
+    assert first["sequence_id"].is_unique and place[first["doc_id"]].is_monotonic_increasing
+    assert rows.groupby("sequence_id")["length"].sum().max() <= packing.LENGTH
+    spread = rows.assign(place=place[rows["doc_id"]].to_numpy()).groupby("sequence_id")["place"].agg(np.ptp)
+    assert (spread <= 200).mean() > 0.9  # the rest were exchanged between groups
+    in_order = rows.sort_values(["sequence_id", "offset"])["doc_id"].to_numpy() < 1600
+    assert all(abs(part.mean() - 0.8) < 0.1 for part in np.array_split(in_order, 8))
+
+
 def test_word_encoder_equals_the_tokenizer():
     import os
 
