@@ -116,7 +116,8 @@ def whiten(rows: DataFrame, components: int = 32, by_count: bool = True, filler:
     a null vector are left out; shorter vectors count as filled up with ``filler``; without variance are left out, which is all of them when all vectors are equal. A table without
     vectors gives no rows. Repeated rows and repeated or null ids are returned each time.
     """
-    rows = rows.select("vec_id", "vector").filter("vector is not null")
+    # Written once, since both passes over the rows need the vectors as they are here.
+    rows = materialize(rows.select("vec_id", "vector").filter("vector is not null"))
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     padded = F.concat("vector", F.array_repeat(F.lit(filler).cast("long"), F.lit(width) - F.size("vector")))
     # Rows meet their whitened vector by a digest, which is far shorter than the vector.
