@@ -112,9 +112,10 @@ def whiten(rows: DataFrame, components: int = 32, by_count: bool = True, filler:
     (rows fitted) and ``identity_error`` (largest entry by which the covariance of all whitened
     vectors misses the identity).
 
-    With ``by_count`` a vector that occurs ten times weighs ten in the fit, otherwise one. Rows with
-    a null vector are left out; shorter vectors count as filled up with ``filler``; without variance are left out, which is all of them when all vectors are equal. A table without
-    vectors gives no rows. Repeated rows and repeated or null ids are returned each time.
+    With ``by_count`` a vector that occurs ten times weighs ten in the fit, otherwise one. Rows with a
+    null vector are left out, and shorter vectors count as filled up with ``filler``. Components without
+    variance are left out, which is all of them when all vectors are equal. A table without vectors
+    gives no rows. Repeated rows and repeated or null ids are returned each time.
     """
     # Written once, since both passes over the rows need the vectors as they are here.
     rows = materialize(rows.select("vec_id", "vector").filter("vector is not null"))
