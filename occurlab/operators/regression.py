@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from occurlab.functions.distributions import t_critical, t_two_sided
+from occurlab.operators.hypothesis import holm_adjust
+from occurlab.session import materialize
 
 
 def _filled(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
@@ -166,6 +168,24 @@ def trend_by_group(series: DataFrame, by: Sequence[str], x: str = "t", y: str =
                       r2.alias("r2"))
 
 
+def trend_tests(series: DataFrame, by: str, x: str = "t", y: str = "events", alpha: float = 0.05) -> DataFrame:
+    """Whether each group's trend differs from none: slope with standard error, t value, two-sided
+    p-value and interval, and Holm's correction over all groups. ``changed`` says if the corrected
+    p-value is at most ``alpha``. Groups with fewer than three values have no row; a line without any
+    residual has no test, a standard error of 0 and its slope as interval."""
+    fit = _with_critical(_with_fit(_trend_moments(series, x, y, [by])).where(F.col("n") >= 3), alpha)
+    perfect = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx") < 1e-9
+    error = F.when(perfect, 0.0).otherwise(F.col("s") / F.sqrt("sxx"))
+    tests = fit.withColumn("std_err", error).withColumn("t_value", F.when(~perfect, F.col("slope") / error))
+    tests = materialize(tests.select(
+        F.col(by).alias("variable"), F.col("n").cast("bigint").alias("months"), "slope", "std_err", "t_value",
+        F.when(F.col("t_value").isNotNull(), t_two_sided(F.col("t_value"), F.col("n") - 2)).alias("p_value"),
+        (F.col("slope") - F.col("tcrit") * F.col("std_err")).alias("ci_lo"),
+        (F.col("slope") + F.col("tcrit") * F.col("std_err")).alias("ci_hi")))
+    return (holm_adjust(tests, "p_value", alpha, where=F.col("p_value").isNotNull())
+            .withColumnsRenamed({"variable": by, "reject": "changed"}))
+
+
 def forecast(series: DataFrame, x: str = "t", y: str = "events", horizon: int = 20,
              alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
     """The next ``horizon`` month ends after the series, ``t = n .. n + horizon - 1``, the

@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurlab.operators import profile as PR
+from occurlab.operators.clean import coerce_numeric
+from occurlab.operators.change_points import rate_changes
 from occurlab.operators.hypothesis import screen_variables
+from occurlab.operators.nowcast import expected_counts
 from occurlab.operators.regression import (backtest, forecast, history_with_forecast, ols_fit,
-                                           ols_metrics, ols_predict, trend_by_group, trend_fit)
-from occurlab.plans.master import (RawTables, build_stages, impute_engines_mode, master_table)
+                                           ols_metrics, ols_predict, trend_by_group, trend_fit,
+                                           trend_tests)
+from occurlab.plans.master import (RawTables, build_stages, current_occurrences, dated_events,
+                                   impute_engines_mode, master_table)
 from occurlab.session import materialize, new_run_folder
 from occurlab.sources.csv_io import write_csv
 from occurlab.sources.raw import read_table
@@ -282,6 +287,30 @@ def monthly_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_by_group(_country_series(spark, data_dir), ["ev_country"])
 
 
+def country_trend_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which countries monthly accident numbers really rise or fall, corrected for testing many."""
+    return trend_tests(_country_series(spark, data_dir), "ev_country")
+
+
+def rate_changes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each country's monthly accident rate changed, and the rate of every stretch between."""
+    return rate_changes(_country_series(spark, data_dir), "ev_country", least=12)
+
+
+def nowcast_monthly_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per month as reported so far, and as expected once all reports are in. An event counts as
+    reported on the first day on which any of its lines was exported."""
+    lines = read_table(spark, data_dir, "occurrences")
+    day = F.to_date("exported_at")
+    first, cutoff = lines.agg(F.min(day), F.max(day)).first()
+    reports = lines.groupBy("ev_id").agg(F.min(day).alias("report"))
+    events = dated_events(current_occurrences(lines)).select("ev_id", F.col("ev_date").alias("date")).where(
+        F.col("date").between(F.lit(first), F.lit(cutoff))).join(reports, "ev_id")
+    return expected_counts(events.select(
+        "date", F.date_diff(F.lit(cutoff), "date").alias("age"),
+        F.greatest(F.date_diff("report", "date"), F.lit(0)).alias("delay")))
+
+
 def forecast_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts of each country for the twenty months after its last one, with intervals.
     Countries with fewer than three months have no interval and are left out."""
@@ -318,15 +347,13 @@ def severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def injury_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Injured persons per person category and injury level from the injury lines, leaving out
     the 'TOTL' lines that restate the others; counts parse as in the injury totals."""
-    from occurlab.functions.parsing import count_text
-
-    lines = read_table(spark, data_dir, "injury").where(
+    lines = coerce_numeric(read_table(spark, data_dir, "injury"), ["inj_person_count"], fill=0, dtype="bigint").where(
         (F.coalesce(F.col("inj_person_category"), F.lit("")) != "TOTL")
         & (F.col("injury_level") != "TOTL"))
     return lines.groupBy(
         F.coalesce(F.col("inj_person_category"), F.lit("<NA>")).alias("inj_person_category"),
         "injury_level").agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
-                            F.sum(count_text("inj_person_count")).cast("bigint").alias("persons"))
+                            F.sum("inj_person_count").alias("persons"))
 
 
 def damage_by_light_condition(spark: SparkSession, data_dir: str) -> DataFrame:
