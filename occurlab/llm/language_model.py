@@ -54,17 +54,23 @@ def _gram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     mask = np.uint64(0xFFFF)
     runs = np.append(runs[(runs & mask) != mask], np.full(
         texts.count(b""), (1 << 8 * (ORDER + 1)) - 1, np.uint64))
-    return _summed(runs, np.ones(len(runs), np.int64))
+    runs.sort()
+    heads = _first_of_equals(runs)
+    return runs[heads], np.diff(heads, append=len(runs))
 
 
-def _summed(runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each run once, with the sum of its counts."""
-    if not len(runs):
-        return runs, n
-    order = np.argsort(runs)
+def _first_of_equals(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.array([], int)
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of all parts once, with the sum of its counts."""
+    runs, n = map(np.concatenate, zip(*parts))
+    # Parts are in order already, which this sort makes use of.
+    order = np.argsort(runs, kind="stable")
     runs = runs[order]
-    heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
-    return runs[heads], np.add.reduceat(n[order], heads)
+    heads = _first_of_equals(runs)
+    return runs[heads], np.add.reduceat(n[order], heads) if len(heads) else n
 
 
 def corpus_counts(texts: DataFrame) -> DataFrame:
@@ -72,22 +78,24 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: Counter = Counter()
-        found = np.array([], np.uint64), np.array([], np.int64)
+        found: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for begin in range(0, len(batch), TEXTS_AT_ONCE):
                 some = [folded(t) for t in batch["text"].iloc[begin:begin + TEXTS_AT_ONCE]]
                 for text in some:
                     words.update(text.split())
                 words[END_WORD] += len(some)
-                found = _summed(*map(np.concatenate, zip(found, _gram_counts(some))))
+                found.append(_gram_counts(some))
                 if len(words) > HELD_COUNTS:
                     yield table(words)
                     words.clear()
-                if len(found[0]) > 4 * HELD_COUNTS:
-                    yield runs_table(*found)
-                    found = found[0][:0], found[1][:0]
+                if sum(len(runs) for runs, _ in found) > 4 * HELD_COUNTS:
+                    found = [_summed(found)]
+                    if len(found[0][0]) > 2 * HELD_COUNTS:
+                        yield runs_table(*found.pop())
         yield table(words)
-        yield runs_table(*found)
+        if found:
+            yield runs_table(*_summed(found))
 
     def runs_table(runs: np.ndarray, n: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"kind": 1, "word": None, "run": runs.view(np.int64), "n": n})

@@ -16,7 +16,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ from occurlab.session import materialize
 LENGTH = 1024
 END = 2
 GROUP_PIECES = 50_000
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_000_000
 SPECIAL = {"<|endoftext|>": 50256}
 # The tokenizer's own first split of a text, and runs of white space that span our simpler one.
 FIRST_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -55,7 +57,9 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids = (self._encoding.encode(text, allowed_special="all") if "<|" in text else
+               self._encoding.encode_ordinary(text))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         begun = "\n" + text  # gives the first word a line end too; its id is cut off again
@@ -73,6 +77,13 @@ class WordEncoder:
             return b"".join(map(known.__getitem__, words))[4:]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(ranks: str) -> WordEncoder:
+    """The encoder of a vocabulary. A Python worker that runs several tasks keeps it, and with it the
+    words it remembers."""
+    return WordEncoder(ranks)
+
+
 def read_ranks(folder: str | None = None) -> str:
     """The byte-level vocabulary, as ranks, of ``folder`` (default: environment TOKENIZER_DIR)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
@@ -95,13 +106,11 @@ def token_pieces(docs: DataFrame, ranks: str, length: int = LENGTH) -> DataFrame
     keys = ["doc_id", *(["position"] if "position" in docs.columns else [])]
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     end = np.array([END], "<u4").tobytes()
-    encoder = []
 
     def pieces(rows: pd.DataFrame) -> pd.DataFrame:
-        if not encoder:
-            encoder.append(WordEncoder(shared.value))
+        encoder = encoder_of(shared.value)
         found = [(*key, *piece) for *key, text in zip(*(rows[k] for k in keys), rows["text"])
-                 for piece in cut(encoder[0].encode(text or "") + end, length)]
+                 for piece in cut(encoder.encode(text or "") + end, length)]
         return pd.DataFrame(found, columns=[*keys, "piece", "start", "length", "ids_crc32"])
 
     types = ", ".join(f"{k} {docs.schema[k].dataType.simpleString()}" for k in keys)
@@ -184,8 +193,9 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, group_pieces: int = GRO
     open_pieces = pieces.filter(F.col("length") < length)
     columns = pieces.columns
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    done = [full.select(*columns, F.concat_ws("-", F.lit("full"), F.monotonically_increasing_id())
-                        .alias("sequence"), F.lit(0).cast("long").alias("offset"))]
+    # Full pieces count down from -1; the others hold turn, group and place in the group.
+    done = [full.select(*columns, (-1 - F.monotonically_increasing_id()).alias("sequence"),
+                        F.lit(0).cast("long").alias("offset"))]
     left, turn, groups = open_pieces.count(), 0, None
     end = pieces.agg(F.max("position")).first()[0] if ordered and left else 0
     while left:
@@ -200,7 +210,7 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, group_pieces: int = GRO
             f"{fields}, group long, bin long, offset long, again boolean"))
         last = groups == 1
         settled = packed if last else packed.filter("not again")
-        done.append(settled.select(*columns, F.concat_ws("-", F.lit(turn), "group", "bin")
+        done.append(settled.select(*columns, (F.lit(turn * 2 ** 56) + F.col("group") * F.lit(2 ** 28) + F.col("bin"))
                                    .alias("sequence"), "offset"))
         if last:
             break
@@ -211,7 +221,7 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, group_pieces: int = GRO
         whole = whole.unionByName(part)
     if ordered:
         return number_in_order(whole).select(*[c for c in columns if c != "position"], "sequence_id", "offset")
-    return whole.select(*columns, F.xxhash64("sequence").alias("sequence_id"), "offset")
+    return whole.select(*columns, F.col("sequence").alias("sequence_id"), "offset")
 
 
 def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer_folder: str | None = None) -> DataFrame:
@@ -224,4 +234,4 @@ def pack_documents(docs: DataFrame, length: int = LENGTH, tokenizer_folder: str
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))

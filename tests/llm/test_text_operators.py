@@ -128,6 +128,54 @@ def test_repeats_keep_the_first_occurrence(spark):
     assert texts[1].startswith(own.strip()) and "three horses" not in texts[1]
 
 
+def test_repeats_without_punctuation_and_whole_lines_go(spark):
+    rng = np.random.default_rng(3)
+
+    def words(n):
+        return " ".join(f"w{k}" for k in rng.integers(0, 10 ** 6, n))
+
+    passage, line = words(60), "Posted by the editors, all rights kept."
+    docs = documents(spark, [f"{words(40)} {passage} {words(40)}", f"{words(90)} {passage} {words(7)}",
+                             f"{words(9)}\n{line}\n{words(5)}", f"{line}\n{words(30)}", "Short one.\nx", "Short one.\ny"])
+    texts = {r.doc_id: r.text for r in repeated_passages.remove_repeats(docs).collect()}
+    left = [sum(w in texts[i].split() for w in passage.split()) for i in (0, 1)]
+    assert left[0] == 60 and left[1] < 30
+    assert line in texts[2] and line not in texts[3] and len(texts[3].split()) == 30
+    assert texts[5] == "Short one.\ny"
+
+
+def test_cutting_texts_takes_linear_time():
+    import time
+
+    start = time.time()
+    for run in (" ", "\n", " \n", "a ", ". ", "A", "A "):
+        repeated_passages.units("x" + run * (1_000_000 // len(run)) + "y")
+    assert time.time() - start < 20
+
+
+def test_packing_needs_as_few_sequences_as_possible():
+    def fewest(sizes, rooms, most):
+        if not sizes:
+            return len(rooms)
+        best = most
+        for i, room in enumerate(rooms):
+            if room >= sizes[0] and room not in rooms[:i]:
+                best = min(best, fewest(sizes[1:], [*rooms[:i], room - sizes[0], *rooms[i + 1:]], best))
+        if len(rooms) + 1 < best:
+            best = min(best, fewest(sizes[1:], [*rooms, 20 - sizes[0]], best))
+        return best
+
+    rng = np.random.default_rng(0)
+    gaps = []
+    for _ in range(60):
+        sizes = np.sort(rng.integers(1, 20, 9))[::-1]
+        best = fewest(sizes.tolist(), [], 10)
+        count = packing.best_fit(sizes, 20)[2]
+        assert packing.lower_bound(sizes, 20) <= best <= count
+        gaps.append(count - best)
+    assert max(gaps) <= 1 and np.mean(gaps) < 0.1
+
+
 def test_sources_stay_within_a_block_of_their_share(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 10 < 7, 'a', if(id % 10 < 9, 'b', null)) as source")
     parts = {"a": 3, "b": 2, None: 2}
