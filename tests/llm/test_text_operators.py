@@ -188,12 +188,34 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert mixing.mix_order(docs.limit(0)).count() == 0
 
 
-def test_many_small_sources_leave_a_large_one_its_share(spark):
-    docs = spark.range(9600).selectExpr("id as doc_id", "if(id < 3200, 0, 1 + id % 400) as source")
-    rows = mixing.mix_order(docs, block_docs=1).toPandas().sort_values("position")
-    share = 3200 ** 0.5 / (3200 ** 0.5 + 400 * 16 ** 0.5)
-    large = (rows["source"] == 0).to_numpy()[:6000]  # until the small sources run out
-    assert np.abs(np.cumsum(large) - np.arange(1, 6001) * share).max() < 0.5 + share * 401 / 2
+def largest_gap(rows, weights):
+    """How far any source is from its share after any block, in blocks. Sources advance by their weights
+    until they run out."""
+    blocks = rows.drop_duplicates("block").sort_values("block")["source"].to_numpy()
+    names, sizes = np.unique(blocks, return_counts=True)
+    rate = np.array([weights[n] for n in names], float)
+    times = np.unique(np.concatenate([np.linspace(0, (sizes / rate).max(), 200_000), sizes / rate]))
+    filled = sum(np.minimum(r * times, n) for r, n in zip(rate, sizes))
+    at = np.interp(np.arange(1, len(blocks) + 1), filled, times)
+    return max(np.abs(np.cumsum(blocks == name) - np.minimum(r * at, n)).max()
+               for name, r, n in zip(names, rate, sizes))
+
+
+def test_four_hundred_sources_stay_within_a_block_of_their_share(spark):
+    docs = spark.range(6400).selectExpr("id as doc_id", "if(id < 3200, 0, 1 + id % 400) as source")
+    weights = {0: 400} | {i: 1 for i in range(1, 401)}
+    rows = mixing.mix_order(docs, {0: 400}, block_docs=1).toPandas()
+    assert sorted(rows["position"]) == list(range(6400))
+    assert largest_gap(rows, weights) < 1 + 1e-3
+
+
+def test_sources_of_all_sizes_stay_within_a_block_of_their_share(spark):
+    sizes = np.minimum(3000, 1 + np.random.default_rng(2).pareto(1, 150) * 12).astype(int)
+    sources = [int(i) for i, n in enumerate(sizes) for _ in range(n)]
+    docs = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source int")
+    rows = mixing.mix_order(docs, block_docs=2).toPandas()
+    assert rows["position"].is_unique and len(rows) == len(sources)
+    assert largest_gap(rows, dict(enumerate(np.sqrt(sizes)))) < 1 + 1e-3
 
 
 def test_vector_search_breaks_ties_by_id(spark):
