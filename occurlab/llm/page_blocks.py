@@ -16,7 +16,8 @@ _MARKUP = re.compile(
     r"|<svg(?:\s(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)?/>"
     r"|<(script|style|title|noscript|template|iframe|textarea|select|svg|object)(?=[\s/>])[^>]*>"
     r".*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)"
+    # As in browsers, quotes only count where a value begins; elsewhere they are ordinary characters.
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -28,6 +29,9 @@ ENDS_ITSELF = {"p": (), "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "td":
                "th": ("tr",), "tr": ("table",), "option": ("select",)}
 CLOSES_PARAGRAPH = frozenset(("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 "
                               "h6 header hr main nav ol p pre section table ul").split())
+# Elements that structure a text; all others can hold a part of the page.
+TEXTUAL = frozenset(("address blockquote center dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre "
+                     "summary table tbody tfoot th thead tr ul").split())
 
 
 @dataclass
@@ -35,6 +39,8 @@ class Block:
     path: tuple[str, ...]  # element names and the words of their class, id and role
     text: str
     linked: int = 0  # characters inside links
+    holder: int = 0  # number of the innermost element that can hold a part of the page (0: the page)
+    outer: int = 0  # number of the next such element around it
 
 
 def _names(attributes: str) -> tuple[str, ...]:
@@ -55,15 +61,16 @@ def page_blocks(html: str | None) -> list[Block]:
     """Blocks with text, in page order; none for a null or empty page."""
     html = html or ""
     found: list[Block] = []
-    elements: list[tuple[str, tuple[str, ...]]] = []
+    elements: list[tuple[str, tuple[str, ...], int, int]] = []
     parts: list[str] = []
-    linked = links = 0
+    linked = links = count = 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(tuple(n for name, names in elements for n in (name, *names)), text, linked))
+            found.append(Block(tuple(n for name, names, *_ in elements for n in (name, *names)), text, linked,
+                               *(elements[-1][2:] if elements else ())))
         parts.clear()
         linked = 0
 
@@ -88,7 +95,11 @@ def page_blocks(html: str | None) -> list[Block]:
                 _close(elements, "p", ("div", "td", "li", "section", "article"))
             if name in ENDS_ITSELF:
                 _close(elements, name, ENDS_ITSELF[name])
-            elements.append((name, _names(tag.group(4)) if tag.group(4) else ()))
+            around = elements[-1][2:] if elements else (0, 0)
+            if name not in TEXTUAL:
+                count += 1
+                around = count, around[0]
+            elements.append((name, _names(tag.group(4)) if tag.group(4) else (), *around))
     parts.append(html[at:])
     end_block()
     return found
