@@ -32,6 +32,7 @@ PATH_WIDTH, WORD_WIDTH, HIDDEN = 32, 8, 24
 FIGURES = 8
 TABLE_ROWS = 8192
 MEMO_WORDS = 500_000
+DOUBT = -0.5  # blocks in doubt stay; a gap in an article is worse than a stray line
 LAYOUTS = 2000
 PASSES = 6
 
@@ -313,7 +314,7 @@ class BlockLabeller:
             column = np.arange(len(some))
             joined = np.concatenate([self._read(inputs, 0)[0],
                                      self._read(inputs[back, column], 1)[0][back, column]], axis=2)
-            chosen = joined @ self.weights[6] + self.weights[7] > 0
+            chosen = joined @ self.weights[6] + self.weights[7] > DOUBT
             for k, i in enumerate(some):
                 out[i] = chosen[:len(pages[i]), k]
         return out
