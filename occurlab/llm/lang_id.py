@@ -24,22 +24,30 @@ from occurlab.llm.common import fold, map_rows, read_table
 
 SAMPLE_DOCS = 1500
 ROUNDS = 4
-PIECE_BYTES = 12
-WORD_BYTES = 24  # longer runs of letters are cut; segmentations don't cross a cut
+WORD_BYTES = 48  # longer runs of letters are cut between characters; segmentations don't cross a cut
 MEMO_WORDS = 300_000
 WORDS_AT_ONCE = 4000
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")  # and number signs such as "½", which text_words takes out
 _BASE, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1  # odd, so that powers never vanish
 
 
 def read_pieces(folder: str | None = None) -> list[bytes]:
     """Pieces of the multilingual byte-level vocabulary in ``folder`` (default: environment
-    TOKENIZER_DIR): lower-case ones of letters, with all single bytes."""
+    TOKENIZER_DIR): those that can occur in a word, in lower case, with all single bytes."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:
-        found = {base64.b64decode(line.split()[0]).strip().lower() for line in file}
-    return sorted({p for p in found if 1 < len(p) <= PIECE_BYTES} | {bytes([b]) for b in range(256)})
+        found = {base64.b64decode(line.split()[0]).strip() for line in file}
+    pieces = {bytes([b]) for b in range(256)}
+    for piece in found - {b""}:
+        try:
+            text = piece.decode()
+        except UnicodeDecodeError:  # begins or ends inside a character
+            pieces.add(piece.lower())
+        else:
+            if text.isalpha():
+                pieces.add(text.lower().encode())
+    return sorted(pieces)
 
 
 class Lattice:
@@ -47,6 +55,7 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes]):
         self.size = len(pieces)
+        self._longest = max(map(len, pieces))
         hashes = np.array([self._hash(p) for p in pieces], np.uint64)
         self._order = np.argsort(hashes)
         self._hashes = hashes[self._order]
@@ -68,7 +77,7 @@ class Lattice:
         longest = int(lengths.max(initial=1))
         text = np.frombuffer(b"".join(w.ljust(longest, b"\0") for w in words), np.uint8)
         text = text.reshape(len(words), longest).T.astype(np.uint64) + np.uint64(1)
-        found = np.full((min(PIECE_BYTES, longest), longest, len(words)), self.size, np.int32)
+        found = np.full((min(self._longest, longest), longest, len(words)), self.size, np.int32)
         value, power = np.zeros_like(text), 1
         for length in range(1, len(found) + 1):
             # Hash of the last ``length`` bytes, from that of one byte less.
@@ -120,12 +129,23 @@ def fit_pieces(lattice: Lattice, words: list[bytes], counts: np.ndarray, rounds:
 
 
 def text_words(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower())
+    """Runs of letters, in lower case."""
+    words = LETTERS.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def cut_word(word: str) -> list[bytes]:
     raw = word.encode()
-    return [raw[i:i + WORD_BYTES] for i in range(0, len(raw), WORD_BYTES)]
+    parts, begin = [], 0
+    while len(raw) - begin > WORD_BYTES:
+        end = begin + WORD_BYTES
+        while raw[end] & 0xC0 == 0x80:  # inside a character
+            end -= 1
+        parts.append(raw[begin:end])
+        begin = end
+    return [*parts, raw[begin:]]
 
 
 def sample_words(labelled: DataFrame, sample_docs: int) -> DataFrame:
