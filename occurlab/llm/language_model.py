@@ -1,8 +1,7 @@
 """Score texts with a byte model: prediction by partial matching, trained on the corpus.
 
 A context of up to ``ORDER`` bytes predicts the next byte from what followed it in the training texts;
-a byte it has not seen costs an escape, whose probability grows with the number of different bytes
-seen, and the next shorter context predicts among the bytes not excluded so far. The last resort is
+a byte it has not seen costs an escape, to which each different byte seen gives half a count, and the next shorter context predicts among the bytes not excluded so far. The last resort is
 equal odds for all bytes left. Byte 255, which no text contains, marks both ends of a text, so texts of
 all lengths share one probability.
 
@@ -167,7 +166,7 @@ def byte_costs(runs: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndar
         total = np.where(known, np.add.reduceat(counts, heads)[context], 0) - excluded
         escapes = np.where(known, kinds[context], 0) - excluded_kinds
         at, predicted = _find(keys, last(runs, length + 1))
-        share = np.where(predicted, counts[at], escapes) / np.maximum(total + escapes, 1)
+        share = np.where(predicted, counts[at] - 0.5, escapes / 2) / np.maximum(total, 1)
         chance *= np.where(open_runs & (total > 0), share, 1)
         open_runs &= ~predicted
         if length:

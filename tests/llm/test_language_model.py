@@ -32,11 +32,11 @@ def plain_score(text, training, order=5):
             counts = {b: n for b, n in after.get(padded[i - length:i], {}).items() if b not in excluded}
             if not counts:
                 continue
-            room = sum(counts.values()) + len(counts)
+            room = sum(counts.values())
             if padded[i] in counts:
-                chance *= counts[padded[i]] / room
+                chance *= (counts[padded[i]] - 0.5) / room
                 break
-            chance *= len(counts) / room
+            chance *= len(counts) / 2 / room
             excluded |= set(counts)
         else:
             chance /= 256 - len(excluded)
