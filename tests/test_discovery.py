@@ -7,7 +7,9 @@ from math import log, log2
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from occurlab.operators import itemsets
 from occurlab.operators.change_points import rate_changes, stretches
 from occurlab.operators.itemsets import frequent_sets
 from occurlab.operators.linkage import likely_copies
@@ -85,6 +87,20 @@ def test_frequent_sets_equal_a_plain_count(spark):
     assert frequent_sets(spark.createDataFrame([], "items array<string>")).count() == 0
 
 
+def test_frequent_sets_counted_in_several_chunks_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "CHUNK", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    baskets = spark.range(100).select(F.array_compact(F.array(*[
+        F.when(F.col("id") % d == 0, F.lit(f"by {d}")) for d in (1, 2, 3, 5, 7)])).alias("items"))
+    try:
+        found = {tuple(r["items"]): r.events for r in frequent_sets(baskets).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {chosen: sum(all(i % d == 0 for d in chosen) for i in range(100))
+                for size in (2, 3, 4, 5) for chosen in combinations((1, 2, 3, 5, 7), size)}
+    assert found == {tuple(f"by {d}" for d in k): n for k, n in expected.items() if n >= 5}
+
+
 # ---- decision tree ---------------------------------------------------------------------------
 
 def plain_tree(rows, features, depth=5):
