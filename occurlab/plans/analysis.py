@@ -20,7 +20,7 @@ from occurlab.operators.regression import (backtest, forecast, history_with_fore
                                            ols_metrics, ols_predict, trend_by_group, trend_fit,
                                            trend_tests)
 from occurlab.plans.master import (RawTables, build_stages, current_occurrences, dated_events,
-                                   impute_engines_mode, master_table)
+                                   impute_engines_mode, master_rows)
 from occurlab.session import materialize, new_run_folder
 from occurlab.sources.csv_io import write_csv
 from occurlab.sources.raw import read_table
@@ -45,44 +45,44 @@ FORECAST_HORIZON = 20
 
 def events_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows per calendar year of the event date."""
-    return PR.counts_by_year(master_table(spark, data_dir), "ev_date")
+    return PR.counts_by_year(master_rows(spark, data_dir), "ev_date")
 
 
 def position_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows per one-degree latitude/longitude cell."""
-    return PR.grid_density(master_table(spark, data_dir), "latitude", "longitude", 1.0)
+    return PR.grid_density(master_rows(spark, data_dir), "latitude", "longitude", 1.0)
 
 
 def weather_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows per distinct (visibility, wind speed) pair."""
-    return PR.pair_counts(master_table(spark, data_dir), "vis_sm", "wind_vel_kts")
+    return PR.pair_counts(master_rows(spark, data_dir), "vis_sm", "wind_vel_kts")
 
 
 def top_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent aircraft makes."""
-    return PR.top_values(master_table(spark, data_dir), "acft_make", 10)
+    return PR.top_values(master_rows(spark, data_dir), "acft_make", 10)
 
 
 def event_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of the eight most frequent event types plus a remainder row."""
-    return PR.top_with_other(master_table(spark, data_dir), "ev_type", 8)
+    return PR.top_with_other(master_rows(spark, data_dir), "ev_type", 8)
 
 
 def top_country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows of the eight most frequent countries (key, country, injured)."""
-    rows = PR.keep_top_groups(master_table(spark, data_dir), "ev_country", "inj_total", 8)
+    rows = PR.keep_top_groups(master_rows(spark, data_dir), "ev_country", "inj_total", 8)
     return rows.select(*KEY, "ev_country", "inj_total")
 
 
 def bubble_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marker size per master row, scaled from injured persons to [10, 110]."""
-    scaled = PR.scale_minmax(master_table(spark, data_dir), "inj_total")
+    scaled = PR.scale_minmax(master_rows(spark, data_dir), "inj_total")
     return scaled.select(*KEY, "latitude", "longitude", "bubble")
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly event counts and injured totals, empty months filled with 0."""
-    return PR.monthly_series(master_table(spark, data_dir), "ev_date", "ev_id", "inj_total")
+    return PR.monthly_series(master_rows(spark, data_dir), "ev_date", "ev_id", "inj_total")
 
 
 def detect_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,28 +92,28 @@ def detect_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments and exact quartiles of every numeric master column."""
-    return PR.describe_numeric(master_table(spark, data_dir), NUMERIC_COLUMNS, exact=True)
+    return PR.describe_numeric(master_rows(spark, data_dir), NUMERIC_COLUMNS, exact=True)
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """As describe_numeric with sketch-based quartiles (rank error well under 1%)."""
-    return PR.describe_numeric(master_table(spark, data_dir), NUMERIC_COLUMNS, exact=False,
+    return PR.describe_numeric(master_rows(spark, data_dir), NUMERIC_COLUMNS, exact=False,
                                accuracy=10000)
 
 
 def summary_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and mean of injured persons per event type."""
-    return PR.group_summary(master_table(spark, data_dir), "ev_type", "inj_total")
+    return PR.group_summary(master_rows(spark, data_dir), "ev_type", "inj_total")
 
 
 def summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and mean of injured persons per country."""
-    return PR.group_summary(master_table(spark, data_dir), "ev_country", "inj_total")
+    return PR.group_summary(master_rows(spark, data_dir), "ev_country", "inj_total")
 
 
 def summary_by_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (non-null ids), injured total and mean per aircraft make and model."""
-    out = PR.group_summary(master_table(spark, data_dir), ["acft_make", "acft_model"],
+    out = PR.group_summary(master_rows(spark, data_dir), ["acft_make", "acft_model"],
                            "inj_total", drop_null_keys=False, count_col="ev_id")
     return out.select("acft_make", "acft_model", F.col("inj_count").alias("id_count"),
                       "inj_sum", "inj_mean")
@@ -121,7 +121,7 @@ def summary_by_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null counts of the screening variables per event type."""
-    return PR.group_valid_counts(master_table(spark, data_dir), "ev_type", SCREENING_VARIABLES)
+    return PR.group_valid_counts(master_rows(spark, data_dir), "ev_type", SCREENING_VARIABLES)
 
 
 def with_aircraft_age(master: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def with_aircraft_age(master: DataFrame) -> DataFrame:
 
 def aircraft_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft age at the event for each master row."""
-    return with_aircraft_age(master_table(spark, data_dir)).select(*KEY, "aircraft_age")
+    return with_aircraft_age(master_rows(spark, data_dir)).select(*KEY, "aircraft_age")
 
 
 def completeness(df: DataFrame, cols) -> DataFrame:
@@ -150,7 +150,7 @@ def completeness(df: DataFrame, cols) -> DataFrame:
 
 def clustering_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many master rows have position and aircraft age for clustering."""
-    df = with_aircraft_age(master_table(spark, data_dir))
+    df = with_aircraft_age(master_rows(spark, data_dir))
     out = completeness(df, ["latitude", "longitude", "aircraft_age"])
     return out.withColumnRenamed("valid_aircraft_age", "valid_age").select(
         "total_rows", "valid_latitude", "valid_longitude", "valid_age", "complete_rows",
@@ -159,12 +159,12 @@ def clustering_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty equal-width bins per numeric master column, empty bins included."""
-    return PR.histogram(master_table(spark, data_dir), NUMERIC_COLUMNS, 30)
+    return PR.histogram(master_rows(spark, data_dir), NUMERIC_COLUMNS, 30)
 
 
 def box_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics per screening variable and event type."""
-    return PR.box_stats(master_table(spark, data_dir), SCREENING_VARIABLES, "ev_type")
+    return PR.box_stats(master_rows(spark, data_dir), SCREENING_VARIABLES, "ev_type")
 
 
 def approx_model_seat_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,12 +181,12 @@ def approx_model_seat_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kruskal_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kruskal-Wallis screening of ten variables across event types, with Holm correction."""
-    return screen_variables(master_table(spark, data_dir), SCREENING_VARIABLES, "ev_type")
+    return screen_variables(master_rows(spark, data_dir), SCREENING_VARIABLES, "ev_type")
 
 
 def kruskal_screening_by_light(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same screening across light conditions."""
-    return screen_variables(master_table(spark, data_dir), SCREENING_VARIABLES, "light_cond")
+    return screen_variables(master_rows(spark, data_dir), SCREENING_VARIABLES, "light_cond")
 
 
 # ---- injury regression -----------------------------------------------------------------------
@@ -201,7 +201,7 @@ def regression_rows(master: DataFrame) -> DataFrame:
 
 def injury_regression_fit(spark: SparkSession, data_dir: str, save: bool = True) -> DataFrame:
     """Least-squares coefficients of injured persons on six weather and aircraft features."""
-    rows = regression_rows(master_table(spark, data_dir))
+    rows = regression_rows(master_rows(spark, data_dir))
     model = materialize(ols_fit(rows, REGRESSION_FEATURES, REGRESSION_TARGET))
     if save:
         write_csv(model.coalesce(1), f"{new_run_folder(spark, 'regression')}/coefficients")
@@ -210,7 +210,7 @@ def injury_regression_fit(spark: SparkSession, data_dir: str, save: bool = True)
 
 def injury_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample predictions beside the actual injured totals (also written as CSV)."""
-    rows = regression_rows(master_table(spark, data_dir))
+    rows = regression_rows(master_rows(spark, data_dir))
     model = ols_fit(rows, REGRESSION_FEATURES, REGRESSION_TARGET)
     pred = ols_predict(rows, model, REGRESSION_FEATURES, REGRESSION_TARGET).select(
         *KEY, "inj_total", "pred_inj_total")
@@ -227,7 +227,7 @@ def _parquet_copy(df: DataFrame, path: str) -> str:
 def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per cell of predicted injuries against the actual ones, visibility, wind and seats: one
     panel each, with cells 1 unit wide and a tenth of a person high."""
-    rows = regression_rows(master_table(spark, data_dir))
+    rows = regression_rows(master_rows(spark, data_dir))
     model = ols_fit(rows, REGRESSION_FEATURES, REGRESSION_TARGET)
     panels = F.array(*[F.struct(F.lit(c).alias("panel"), F.floor(F.col(c)).cast("bigint").alias("x_cell"))
                        for c in (REGRESSION_TARGET, "vis_sm", "wind_vel_kts", "total_seats")])
@@ -238,7 +238,7 @@ def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def injury_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """R squared, adjusted R squared and observations of the injury regression."""
-    rows = regression_rows(master_table(spark, data_dir))
+    rows = regression_rows(master_rows(spark, data_dir))
     model = ols_fit(rows, REGRESSION_FEATURES, REGRESSION_TARGET)
     pred = ols_predict(rows, model, REGRESSION_FEATURES, REGRESSION_TARGET)
     return ols_metrics(pred, REGRESSION_TARGET, len(REGRESSION_FEATURES))
@@ -247,7 +247,7 @@ def injury_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- monthly trend and forecast --------------------------------------------------------------
 
 def _series(spark, data_dir) -> DataFrame:
-    return materialize(PR.monthly_series(master_table(spark, data_dir), "ev_date", "ev_id",
+    return materialize(PR.monthly_series(master_rows(spark, data_dir), "ev_date", "ev_id",
                                          "inj_total"))
 
 
@@ -278,7 +278,7 @@ def history_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _country_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.monthly_series(master_table(spark, data_dir), "ev_date", "ev_id", "inj_total",
+    return PR.monthly_series(master_rows(spark, data_dir), "ev_date", "ev_id", "inj_total",
                              by=["ev_country"])
 
 
@@ -336,7 +336,7 @@ def severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     year's rows (the yearly severity mix)."""
     from pyspark.sql import Window
 
-    master = master_table(spark, data_dir)
+    master = master_rows(spark, data_dir)
     counts = master.where(F.col("ev_date").isNotNull()).groupBy(
         F.year("ev_date").alias("year"), "ev_highest_injury").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -361,7 +361,7 @@ def damage_by_light_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     its light condition's rows (the cross-tab behind the light/damage group scatter)."""
     from pyspark.sql import Window
 
-    master = master_table(spark, data_dir).where(
+    master = master_rows(spark, data_dir).where(
         F.col("light_cond").isNotNull() & F.col("damage").isNotNull())
     counts = master.groupBy("light_cond", "damage").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -372,7 +372,7 @@ def damage_by_light_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 def fatal_share_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft make: master rows, rows whose highest injury is fatal, and the fatal share.
     Shares of makes with few rows say little; readers can filter by ``rows``."""
-    master = master_table(spark, data_dir)
+    master = master_rows(spark, data_dir)
     out = master.groupBy("acft_make").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(F.col("ev_highest_injury") == "FATL").cast("bigint").alias("fatal_rows"))

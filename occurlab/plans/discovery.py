@@ -17,7 +17,7 @@ from occurlab.operators.textmine import document_tokens
 from occurlab.operators.topics import learn_topics
 from occurlab.operators.tree import grow_tree
 from occurlab.plans.analysis import KEY
-from occurlab.plans.master import master_table
+from occurlab.plans.master import master_rows, master_table
 from occurlab.plans.models import (CLASSIFIER_FEATURES, CLASSIFIER_TARGET, SPLIT_SEED, TEST_SHARE,
                                    classifier_rows)
 from occurlab.plans.text_jobs import master_documents
@@ -30,7 +30,7 @@ CONDITIONS = ("light_cond", "damage", "acft_make", "ev_type", "ev_highest_injury
 
 def distinct_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every event of the master table once, however many narratives it has."""
-    return master_table(spark, data_dir).select("ev_id", *columns).dropDuplicates(["ev_id"])
+    return master_rows(spark, data_dir).select("ev_id", *columns).dropDuplicates(["ev_id"])
 
 
 def accident_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def condition_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_type_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree that tells event types apart by light, damage, make and country, with its hits on
     the held-out rows. Writes the tree, and the actual and predicted type of every test row."""
-    rows = materialize(stratified_split(classifier_rows(master_table(spark, data_dir)), CLASSIFIER_TARGET,
+    rows = materialize(stratified_split(classifier_rows(master_rows(spark, data_dir)), CLASSIFIER_TARGET,
                                         KEY, TEST_SHARE, SPLIT_SEED))
     nodes, leaf = grow_tree(rows, CLASSIFIER_FEATURES, CLASSIFIER_TARGET)
     nodes = materialize(nodes)

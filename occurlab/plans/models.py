@@ -14,7 +14,7 @@ from occurlab.operators import classify as C
 from occurlab.operators.cluster import kmeans, nearest_centre, within_cluster_squares
 from occurlab.operators.ranking import encode, factorize, stratified_split
 from occurlab.plans.analysis import KEY, completeness, with_aircraft_age
-from occurlab.plans.master import master_table
+from occurlab.plans.master import master_rows
 from occurlab.session import materialize, new_run_folder
 from occurlab.sources.csv_io import write_csv
 
@@ -77,7 +77,7 @@ class ClassifierData:
 
 
 def _data(spark, data_dir) -> ClassifierData:
-    return ClassifierData(master_table(spark, data_dir))
+    return ClassifierData(master_rows(spark, data_dir))
 
 
 def factorize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def approx_knn_event_type(spark: SparkSession, data_dir: str, radius: int = 2) -
 def category_jitter(spark: SparkSession, data_dir: str, sd: float = 0.12, seed: int = 0
                     ) -> DataFrame:
     """Light-condition and damage codes with Gaussian jitter per row, and the event type."""
-    master = master_table(spark, data_dir)
+    master = master_rows(spark, data_dir)
     rows = master.where(F.col("light_cond").isNotNull() & F.col("damage").isNotNull()
                         & F.col("ev_type").isNotNull()).select(*KEY, "light_cond", "damage",
                                                                "ev_type")
@@ -204,14 +204,14 @@ def _cluster_job(spark, df: DataFrame, features, name: str) -> DataFrame:
 
 def kmeans_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four k-means clusters of master rows by latitude and longitude."""
-    return _cluster_job(spark, master_table(spark, data_dir), ["latitude", "longitude"],
+    return _cluster_job(spark, master_rows(spark, data_dir), ["latitude", "longitude"],
                         "kmeans_position")
 
 
 def kmeans_position_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four k-means clusters by latitude, longitude and aircraft age; also writes the row
     counts before and after dropping incomplete rows."""
-    df = with_aircraft_age(master_table(spark, data_dir))
+    df = with_aircraft_age(master_rows(spark, data_dir))
     feats = ["latitude", "longitude", "aircraft_age"]
     out = new_run_folder(spark, "kmeans_position_age_counts")
     completeness(df, feats).write.mode("overwrite").parquet(f"{out}/row_counts")
@@ -221,13 +221,13 @@ def kmeans_position_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squares of one to eight position clusters: where the curve bends, more
     clusters stop paying off."""
-    return within_cluster_squares(master_table(spark, data_dir), ["latitude", "longitude"], KEY,
+    return within_cluster_squares(master_rows(spark, data_dir), ["latitude", "longitude"], KEY,
                                   range(1, 9), max_iter=15, seed=0)
 
 
 def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows per one-degree cell and position cluster."""
-    labelled, _ = kmeans(master_table(spark, data_dir), ["latitude", "longitude"], KEY, k=4,
+    labelled, _ = kmeans(master_rows(spark, data_dir), ["latitude", "longitude"], KEY, k=4,
                          max_iter=15, seed=0)
     return labelled.groupBy(F.floor("latitude").cast("int").alias("cell_lat"),
                             F.floor("longitude").cast("int").alias("cell_lon"),
@@ -236,6 +236,6 @@ def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master row labelled with the nearest of four fixed position centres."""
-    master = master_table(spark, data_dir)
+    master = master_rows(spark, data_dir)
     return master.select(*KEY, nearest_centre(["latitude", "longitude"], POSITION_CENTRES)
                          .alias("cluster"))

@@ -2,7 +2,8 @@
 
 import tempfile
 
-from occurlab.plans.master import RawTables, build_master
+from occurlab.plans.master import (MASTER_COLUMNS, RawTables, build_master, master_rows, master_table,
+                                   with_texts)
 from occurlab.sources.csv_io import export_catalog, read_csv, write_csv
 
 
@@ -87,7 +88,8 @@ def _shuffles(df):
 
 
 def test_imputations_shuffle_no_narrative_text(spark, sf_dir):
-    from occurlab.plans.master import RawTables, build_master
+    from occurlab.plans.master import (MASTER_COLUMNS, RawTables, build_master, master_rows, master_table,
+                                   with_texts)
 
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
@@ -106,3 +108,15 @@ def test_word_pairs_are_counted_with_one_shuffle(spark):
     counts = bigram_counts(docs)
     assert len(_shuffles(counts)) == 1
     assert {tuple(r) for r in counts.collect()} == {("a b", 3, 2), ("b a", 1, 1)}
+
+
+def test_texts_join_the_master_rows_without_being_sorted(spark, sf_dir):
+    rows = master_rows(spark, sf_dir)
+    narratives = RawTables.load(spark, sf_dir).narratives
+    whole = with_texts(rows, narratives)
+    plan = _plan_text(whole)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "narr_cause" not in rows.columns and whole.columns == list(MASTER_COLUMNS)
+    table = master_table(spark, sf_dir)
+    assert whole.exceptAll(table).isEmpty() and table.drop("narr_cause").exceptAll(rows).isEmpty()
+    assert table.count() == rows.count()
