@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,10 +112,14 @@ def learn_topics(docs: DataFrame, words: str, key: Sequence[str], topics: int =
     counts = numbered.groupBy("doc", "word").agg(F.count(F.lit(1)).cast("double").alias("n"))
     counts = materialize(counts)
     common = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= least_docs)
-    cells = materialize(counts.join(common.select("word"), "word", "left_semi"))
+    # Dealt out by document once and kept so, as every round joins and groups by document.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = counts.join(common.select("word"), "word", "left_semi").repartition(parts, "doc").persist(
+        StorageLevel.DISK_ONLY)
     top, first = _first_topics(cells, topics)
     k, whole = len(first), cells.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0.0
     if not k:
+        cells.unpersist()
         return docs.sparkSession.createDataFrame([], "topic int, rank int, word string, weight double")
     found = docs.sparkSession.createDataFrame(
         [(word, parts, 0.0) for word, parts in zip(top, first.T.tolist())],
@@ -128,6 +133,7 @@ def learn_topics(docs: DataFrame, words: str, key: Sequence[str], topics: int =
         if better - explained <= settled * (whole - explained):
             break
         found = newer
+    cells.unpersist()
     weights = found.select("word", F.posexplode("parts").alias("topic", "part")).where("part > 0")
     sums = weights.groupBy("topic").agg(F.sum("part").alias("whole"))
     order = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from occurlab.operators import topics
 from occurlab.operators.topics import learn_topics, non_negative_fit
 
 
@@ -51,3 +52,14 @@ def test_topics_separate_groups_of_words(spark):
 def test_texts_without_common_words_have_no_topics(spark):
     docs = spark.createDataFrame([(1, ["a"]), (2, []), (3, None)], "id int, words array<string>")
     assert learn_topics(docs, "words", ["id"]).count() == 0
+
+
+def test_rounds_read_counts_that_stay_dealt_out_by_document(spark, monkeypatch):
+    plans, write = [], topics.materialize
+    monkeypatch.setattr(topics, "materialize", lambda df: plans.append(df._jdf.queryExecution().toString()) or write(df))
+    docs = spark.createDataFrame([(i, ["wing", "ice"] if i % 2 else ["fuel", "tank"]) for i in range(8)],
+                                 "id int, words array<string>")
+    found = topics.learn_topics(docs, "words", ["id"], 2).collect()
+    assert {(r.topic, r.word) for r in found if r.weight > 0.4} in (
+        {(0, "wing"), (0, "ice"), (1, "fuel"), (1, "tank")}, {(1, "wing"), (1, "ice"), (0, "fuel"), (0, "tank")})
+    assert sum("InMemoryRelation" in plan for plan in plans) >= 2
