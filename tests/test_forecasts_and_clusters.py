@@ -1,10 +1,11 @@
 """Backtests, forecasts per country, prediction densities and position clusters."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from occurlab.operators.cluster import within_cluster_squares
+from occurlab.operators.cluster import batch_sums, within_cluster_squares
 from occurlab.operators.regression import backtest, forecast
 from occurlab.plans import analysis, models
 from occurlab.plans.master import master_table
@@ -87,3 +88,12 @@ def test_elbow_and_map_follow_the_position_clusters(spark, sf_dir):
 def test_elbow_needs_rows(spark):
     with pytest.raises(ValueError):
         within_cluster_squares(spark.createDataFrame([], "id int, x double"), ["x"], ["id"], [1])
+
+
+def test_a_batch_of_rows_becomes_one_row_per_cluster():
+    batch = pd.DataFrame({"x": [0.0, 1.0, 5.0, 9.0], "_chance": [-1, 2, 3, 4]})
+    first = batch_sums(batch, ["x"], {2: None, 1: None})
+    assert first.values.tolist() == [[2, 0, 2, 10.0], [2, 1, 2, 5.0], [1, 0, 4, 15.0]]
+    # 5 lies halfway between the centres 0 and 10 and goes to the first; the last centre has no rows.
+    later = batch_sums(batch, ["x"], {3: [[0.0], [10.0], [99.0]]})
+    assert later.values.tolist() == [[3, 0, 3, 6.0], [3, 1, 1, 9.0]]
