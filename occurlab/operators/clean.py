@@ -102,6 +102,12 @@ def impute_mean_time(df: DataFrame, col: str) -> DataFrame:
                                          P.minutes_to_hhmm(mean_minute)))
 
 
+def fill_mean_time(df: DataFrame, col: str) -> DataFrame:
+    """The second half of :func:`impute_mean_time`, for times that are ``HH:MM`` or null already."""
+    mean_minute = df.select(F.bround(F.avg(P.hhmm_text_minutes(col)), 0).cast("int")).scalar()
+    return df.withColumn(col, F.coalesce(F.col(col), P.minutes_to_hhmm(mean_minute)))
+
+
 def parse_coordinates(df: DataFrame, lat: str = "latitude", lon: str = "longitude"
                       ) -> DataFrame:
     """Packed degrees-minutes-seconds with a hemisphere letter, or signed decimal text, to

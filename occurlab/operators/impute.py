@@ -2,17 +2,29 @@
 
 Global statistics are scalar subqueries (computed once, broadcast as a constant); per-group
 statistics are aggregated to one row per group and joined back, which adaptive execution turns
-into a broadcast join when the group table is small and splits when a group is hot.
+into a broadcast join when the group table is small and splits when a group is hot. Written first
+(``keep``), a small group table is known to be small before the join is planned, so that the rows
+are not shuffled at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from occurlab.functions.parsing import hhmm_text_minutes
 
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def lazily(df: DataFrame) -> DataFrame:
+    """Keep nothing: the statistics are worked out together with the rows."""
+    return df
+
+
 def fill_constants(df: DataFrame, values: dict) -> DataFrame:
     """Null becomes a per-column constant."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType))
@@ -58,7 +70,7 @@ def impute_by_time_band(df: DataFrame, col: str, time_col: str) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), light_from_time(time_col)))
 
 
-def impute_group_mode(df: DataFrame, col: str, by: str, default) -> DataFrame:
+def impute_group_mode(df: DataFrame, col: str, by: str, default, keep: Keep = lazily) -> DataFrame:
     """Null becomes the most frequent non-null value of the row's group (smallest on ties);
     a group without values gets ``default``.
 
@@ -68,22 +80,23 @@ def impute_group_mode(df: DataFrame, col: str, by: str, default) -> DataFrame:
     counts = df.where(F.col(col).isNotNull()).groupBy(by, col).count()
     modes = counts.groupBy(by).agg(
         F.max_by(F.col(col), F.struct(F.col("count"), -F.col(col))).alias("_mode"))
-    out = df.join(modes, on=by, how="left")
+    out = df.join(keep(modes), on=by, how="left")
     return out.withColumn(col, F.coalesce(F.col(col), F.col("_mode"),
                                           F.lit(default).cast(df.schema[col].dataType))
                           ).select(*df.columns)
 
 
-def impute_group_median(df: DataFrame, col: str, by: str) -> DataFrame:
+def impute_group_median(df: DataFrame, col: str, by: str, keep: Keep = lazily) -> DataFrame:
     """Null becomes the exact median of the row's group, else the global median (before filling)."""
     medians = df.groupBy(by).agg(F.percentile(F.col(col), 0.5).alias("_median"))
     overall = global_median(df, col)
-    out = df.join(medians, on=by, how="left")
+    out = df.join(keep(medians), on=by, how="left")
     return out.withColumn(col, F.coalesce(F.col(col), F.col("_median"), overall)
                           ).select(*df.columns)
 
 
-def impute_bounded_median(df: DataFrame, col: str, by: str, bound: Column) -> DataFrame:
+def impute_bounded_median(df: DataFrame, col: str, by: str, bound: Column,
+                          keep: Keep = lazily) -> DataFrame:
     """Replace a value that is null or above the row's ``bound``.
 
     The replacement is the exact median of the original values of the same group that are at or
@@ -101,6 +114,6 @@ def impute_bounded_median(df: DataFrame, col: str, by: str, bound: Column) -> Da
         F.percentile(F.col("_d_val"), 0.5, F.col("count")).alias("_median"))
     overall = global_median(df, col)
     fallback = F.when(overall.isNotNull(), F.least(F.col("_bound").cast("double"), overall))
-    out = work.join(medians, on=[by, "_bound"], how="left")
+    out = work.join(keep(medians), on=[by, "_bound"], how="left")
     return out.withColumn(col, F.when(needs, F.coalesce(F.col("_median"), fallback))
                           .otherwise(F.col(col))).select(*df.columns)

@@ -4,6 +4,9 @@ from pyspark.sql import functions as F
 
 from occurlab.operators import impute as I
 from occurlab.operators.reduce import first_non_null, latest_by
+from occurlab.plans.master import RawTables, build_stages
+from occurlab.session import materialize
+from occurlab.sources.raw import AIRCRAFT, INJURY, NARRATIVES, OCCURRENCES
 
 
 def test_first_non_null_mixes_lines(spark):
@@ -55,3 +58,38 @@ def test_light_from_time(spark):
     got = [r[0] for r in I.impute_by_time_band(df, "light_cond", "ev_time").orderBy("i")
            .select("light_cond").collect()]
     assert got == ["NITE", "DUSK", "DAYL", "DAYL", "DUSK", "NITE", None]
+
+
+def test_small_group_tables_spare_the_rows_a_shuffle(spark):
+    rows = materialize(spark.range(50000).select(
+        "id", F.concat(F.lit("m"), F.col("id") % 5).alias("g"),
+        F.when(F.col("id") % 3 > 0, (F.col("id") % 7).cast("double")).alias("v"), (F.col("id") % 9).alias("y")))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        for fill in (lambda keep: I.impute_group_mode(rows, "v", "g", 1.0, keep),
+                     lambda keep: I.impute_group_median(rows, "v", "g", keep),
+                     lambda keep: I.impute_bounded_median(rows, "v", "g", F.col("y"), keep)):
+            kept, lazy = fill(materialize), fill(I.lazily)
+            assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert kept.exceptAll(lazy).isEmpty() and lazy.exceptAll(kept).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_written_stages_give_the_rows_of_the_lazy_ones(spark):
+    events = [  # time, city, latitude, longitude
+        ("0830", "Reno", "393000N", "1194800W"), ("2400", "Reno", "39.5", "-119.8"), ("bad", "Elko", "40.8", "-115.7"),
+        (None, "none", "40.8", "-115.7"), ("1215", None, "40.8", "-115.7"), ("1745", "Elko", "95.0", "0.0"), ("0100", "Elko", None, "0.0")]
+    lines = spark.createDataFrame(
+        [(i, f"e{i}", "2001-02-03", time, city, None, "USA", lat, lon, "ACC", None, None if i % 2 else 5.0, 3.0, 20.0,
+          None, None, None) for i, (time, city, lat, lon) in enumerate(events)], OCCURRENCES)
+    aircraft = spark.createDataFrame([(i, f"e{i}", 1, "Make", "m1", None, None, 1990.0 if i else None, 4.0 if i else None)
+                                      for i in range(len(events))], AIRCRAFT)
+    raw = RawTables(lines, aircraft, spark.createDataFrame([], INJURY), spark.createDataFrame([], NARRATIVES))
+    written, lazy = build_stages(raw, checkpoint=True), build_stages(raw)
+    assert sorted(written.master.collect()) == sorted(lazy.master.collect())
+    assert [r["ev_id"] for r in written.master.orderBy("ev_id").collect()] == ["e0", "e1", "e2"]
+    times = {r["ev_id"]: r["ev_time"] for r in written["timed_events"].collect()}
+    assert times["e1"] == "00:00" and times["e2"] == times["e3"] == "07:54"  # the mean of five valid times
+    assert "ev_state" in written["dated_events"].columns and "row_id" not in written["dated_events"].columns
