@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from occurlab.functions import text as X
 from occurlab.operators import textmine as TM
 from occurlab.plans.analysis import KEY
-from occurlab.plans.master import master_table
+from occurlab.plans.master import derived_once, master_table
 from occurlab.session import materialize, new_run_folder
 from occurlab.sources.csv_io import write_csv
 from occurlab.sources.raw import read_table
@@ -40,11 +40,11 @@ def narrative_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenised narratives of the master rows (one document per row), checkpointed."""
-    docs = TM.document_tokens(master_table(spark, data_dir), "narr_cause",
-                              read_table(spark, data_dir, "stop_terms"),
-                              keep=[*KEY, "ev_type"])
-    return materialize(docs)
+    """Tokenised narratives of the master rows (one document per row), written once and read by every
+    count of terms."""
+    return derived_once(spark, data_dir, "documents", lambda: materialize(TM.document_tokens(
+        master_table(spark, data_dir), "narr_cause", read_table(spark, data_dir, "stop_terms"),
+        keep=[*KEY, "ev_type"])), also=("stop_terms",))
 
 
 def top_unigrams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from occurlab.plans.master import (MASTER_COLUMNS, RawTables, build_master, master_rows, master_table,
+from occurlab.plans.master import (MASTER_COLUMNS, RawTables, build_master, derived_once, master_rows, master_table,
                                    with_texts)
 from occurlab.sources.csv_io import export_catalog, read_csv, write_csv
 
@@ -120,3 +120,16 @@ def test_texts_join_the_master_rows_without_being_sorted(spark, sf_dir):
     table = master_table(spark, sf_dir)
     assert whole.exceptAll(table).isEmpty() and table.drop("narr_cause").exceptAll(rows).isEmpty()
     assert table.count() == rows.count()
+
+
+def test_derived_tables_are_made_once_until_an_export_changes(spark, tmp_path):
+    for name in ("occurrences", "aircraft", "injury", "narratives", "stop_terms"):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    made = []
+
+    def words():
+        return derived_once(spark, str(tmp_path), "words", lambda: made.append(1) or len(made), also=("stop_terms",))
+
+    assert [words(), words()] == [1, 1]
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/stop_terms.parquet")
+    assert words() == 2
