@@ -17,6 +17,12 @@ def test_event_dates(spark):
         "2011-02-28", "1999-12-31", "1977-05-09", None, None, None, None, None, None, None]
 
 
+def test_impossible_days_and_times_give_no_date(spark):
+    got = _one(spark, ["12/31/1999 23:59:59", "02/30/2011 00:00:00", "13/09/1977 00:00:00", "05/09/1977 24:00:00",
+                       "05/09/1977 23:59:60", "05/09/0000 00:00:00", "0000-01-01", "0001-01-01"], P.event_date)
+    assert [str(d) if d else None for d in got] == ["1999-12-31", *[None] * 6, "0001-01-01"]
+
+
 def test_hhmm_minutes(spark):
     got = _one(spark, ["5", "930.7", "2400", "0930", " 815", "2401", "1260", "abc", "12005",
                        "-5", "", None, "2359", "2460"], P.hhmm_minutes)
