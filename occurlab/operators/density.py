@@ -8,8 +8,9 @@ number of compared pairs low however many events meet at one place:
 * a cell with enough events is dense as a whole; only the few events of other cells are counted out,
   against the cells around them;
 * dense cells are nodes of a graph, joined where a dense position of one is near one of the other.
-  Whether that is so is first settled by finer cells, which are surely near each other or surely not.
-  Single positions are compared only where that leaves it open.
+  Most are joined without a comparison, because a cube of the same width cuts them both. Only cells that
+  this leaves apart are compared, first by finer cells, which are surely near each other or surely not,
+  and single positions only where that leaves it open.
 """
 
 from __future__ import annotations
@@ -85,9 +86,8 @@ def dense_areas(events: DataFrame, key: str = "ev_id", lat: str = "latitude", lo
     dense = materialize(positions.join(cells.where(full).select("cell"), "cell", "left_semi")
                         .unionByName(few.select(*positions.columns).join(counted, ["lat", "lon"], "left_semi")))
 
-    components = connected_components(_near_cells(dense, around, side, near))
-    spots = (dense.join(components.withColumnRenamed("node", "cell"), "cell", "left")
-             .select("lat", "lon", "least", "x", "y", "z", "cell", F.coalesce("component", "cell").alias("component")))
+    spots = dense.join(_connected_cells(dense, around, side, near), "cell").select(
+        "lat", "lon", "least", "x", "y", "z", "cell", "component")
     names = spots.groupBy("component").agg(F.min("least").alias("hot_spot"))
     spots = materialize(spots.join(names, "component").drop("component"))
 
@@ -102,14 +102,32 @@ def dense_areas(events: DataFrame, key: str = "ev_id", lat: str = "latitude", lo
         key, "hot_spot", "dense")
 
 
-def _near_cells(dense: DataFrame, around: DataFrame, side: float, near: float) -> DataFrame:
-    """Links ``(a, b)`` between cells that hold dense positions within reach of each other."""
+def _shared_links(blocks: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between cells that are near without any comparison. A cube as wide as a cell, but
+    half a cell further along some axes, holds only neighbours too, so all cells it cuts are linked."""
+    moved = F.array(*[F.struct(F.lit(i).alias("moved"), _cell_code(*[
+        F.floor((F.col(f"fine.{axis}") + F.lit(step * FINER // 2)) / FINER) for axis, step in zip("xyz", steps)]
+    ).alias("cube")) for i, steps in enumerate(product((0, 1), repeat=3)) if any(steps)])
+    # A cube cuts at most eight cells.
+    cut = blocks.select("cell", F.inline(moved)).distinct().groupBy("moved", "cube").agg(F.collect_set("cell").alias("cells"))
+    return cut.select(F.array_min("cells").alias("a"), F.explode("cells").alias("b")).where("a < b").distinct()
+
+
+def _connected_cells(dense: DataFrame, around: DataFrame, side: float, near: float) -> DataFrame:
+    """``(cell, component)`` for every cell with dense positions; cells with such positions within reach of
+    each other share a component, also through chains of them."""
     fine = side / FINER
-    blocks = materialize(dense.select("cell", "fine").distinct())
-    occupied = blocks.select("cell").distinct()
-    pairs = (around.where("cell < other").join(occupied, "cell")
-             .join(occupied.select(F.col("cell").alias("other")), "other"))
-    met = (pairs.join(blocks.alias("a"), "cell")
+    # Dealt by cell, so that the cubes of a cell's blocks are reduced to a few before they move on.
+    blocks = materialize(dense.select("cell", "fine").repartition("cell").distinct())
+    joined = connected_components(_shared_links(blocks)).toDF("cell", "area")
+    areas = materialize(blocks.select("cell").distinct().join(joined, "cell", "left")
+                        .select("cell", F.coalesce("area", "cell").alias("area")))
+    # Only cells of different areas are compared, until one link between the two areas is found.
+    pairs = materialize(around.where("cell < other").join(areas, "cell")
+                        .join(areas.toDF("other", "other_area"), "other").where("area <> other_area")
+                        .select("cell", "other", F.least("area", "other_area").alias("a"),
+                                F.greatest("area", "other_area").alias("b")))
+    met = (pairs.join(blocks, "cell")
            .join(blocks.select(F.col("cell").alias("other"), F.col("fine").alias("other_fine")), "other"))
     apart = [F.abs(F.col(f"fine.{axis}") - F.col(f"other_fine.{axis}")) for axis in "xyz"]
     # Two points lie at most (steps + 1) and at least (steps - 1) finer sides apart along each axis.
@@ -117,16 +135,17 @@ def _near_cells(dense: DataFrame, around: DataFrame, side: float, near: float) -
     gaps = [F.greatest(d - 1, F.lit(0)) for d in apart]
     least = sum((g * g for g in gaps[1:]), gaps[0] * gaps[0]) * fine * fine
     met = materialize(met.where(least <= near).select(
-        "cell", "other", "fine", "other_fine", (most <= near).alias("sure")))
-    sure = materialize(met.where("sure").select("cell", "other").distinct())
-    # Only cells that nothing links yet are compared position by position.
-    open_blocks = met.join(sure, ["cell", "other"], "left_anti")
-    a = dense.select("cell", "fine", F.struct("x", "y", "z").alias("a"))
-    b = dense.select(F.col("cell").alias("other"), F.col("fine").alias("other_fine"),
-                     F.struct("x", "y", "z").alias("b"))
-    close = (open_blocks.join(a, ["cell", "fine"]).join(b, ["other", "other_fine"])
-             .where(_squared_gap("a", "b") <= near).select("cell", "other").distinct())
-    return sure.union(close).toDF("a", "b")
+        "cell", "other", "a", "b", "fine", "other_fine", (most <= near).alias("sure")))
+    sure = materialize(met.where("sure").select("a", "b").distinct())
+    # Only areas that nothing links yet are compared position by position.
+    open_blocks = met.join(sure, ["a", "b"], "left_anti")
+    here = dense.select("cell", "fine", F.struct("x", "y", "z").alias("here"))
+    there = dense.select(F.col("cell").alias("other"), F.col("fine").alias("other_fine"),
+                         F.struct("x", "y", "z").alias("there"))
+    close = (open_blocks.join(here, ["cell", "fine"]).join(there, ["other", "other_fine"])
+             .where(_squared_gap("here", "there") <= near).select("a", "b").distinct())
+    merged = connected_components(sure.union(close)).withColumnRenamed("node", "area")
+    return areas.join(merged, "area", "left").select("cell", F.coalesce("component", "area").alias("component"))
 
 
 def area_summary(members: DataFrame, events: DataFrame, key: str = "ev_id", lat: str = "latitude",

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from occurlab.operators import density
+from occurlab.operators.components import connected_components
 from occurlab.operators.density import area_summary, dense_areas
 from occurlab.plans import discovery
 
@@ -64,6 +66,15 @@ def test_a_chain_is_one_area_and_the_radius_counts_as_near(spark):
     assert found_areas(spark, ids, lat, [5.0] * 12, least_events=4) == {}
 
 
+def test_cells_of_a_covered_area_are_joined_without_comparing_them(spark):
+    points = [(f"{i}-{j}", 47.0 + i * 0.005, 8.0 + j * 0.007) for i in range(60) for j in range(60)]
+    events = spark.createDataFrame(points, "ev_id string, latitude double, longitude double")
+    blocks = density._positions(events, "ev_id", "latitude", "longitude", 10.0 / 3 ** 0.5).select("cell", "fine")
+    cells = blocks.select("cell").distinct().count()
+    joined = connected_components(density._shared_links(blocks)).collect()
+    assert cells > 30 and len(joined) == cells - 1 and len({r.component for r in joined}) == 1
+
+
 def test_events_without_a_position_and_empty_tables(spark):
     schema = "ev_id string, latitude double, longitude double"
     rows = [("a", None, 1.0), ("b", 1.0, None)] + [(c, 1.0, 1.0) for c in "cdefg"]
