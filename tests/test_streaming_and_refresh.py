@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from occurlab.plans.incremental import refresh_master
 from occurlab.plans.master import RawTables, build_master
 from occurlab.plans.reference_sql import ANALYSIS_SQL, RAW_SQL, STAGE_SQL
+from occurlab.session import state_folder
 from occurlab.streaming import jobs as S
 from tests.compare import assert_same_rows
 
@@ -101,7 +102,7 @@ def test_jobs_resume_from_their_own_folder(spark, sf_dir):
     batches = []
     for _ in range(2):
         totals = S.stream_injury_totals(spark, root)
-        folder = S.state_folder(spark, "stream_injury", root)
+        folder = state_folder(spark, "stream_injury", root)
         batches.append(spark.read.parquet(f"{folder}/table").groupBy("batch_id").count().count())
         if len(batches) == 1:
             _deliver(root, "injury", 1)
